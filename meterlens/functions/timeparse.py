@@ -3,9 +3,7 @@
 Accepted forms, after trimming spaces: day-first ``d/M/yyyy H:mm`` with
 optional ``:ss``, and ISO ``yyyy-M-d H:mm:ss``.  Day, month and hour have one
 or two digits, the year four.  Anything else, impossible dates (31/02) and
-out-of-range clock parts give null.  The parts are matched by a strict regular
-expression and assembled with ``try_make_timestamp_ntz`` so the result does not
-depend on the session time zone.
+out-of-range clock parts give null.
 """
 
 from __future__ import annotations
@@ -19,28 +17,18 @@ DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$
 ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
-def _assemble(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    # make_timestamp rolls second 60 into the next minute; a strict reader rejects it.
-    return F.when(s < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)")))
-
-
 def parse_reading_time(col: str | Column) -> Column:
-    """Timestamp (``timestamp_ntz``) of a raw reading-time text, or null."""
+    """Timestamp (``timestamp_ntz``) of a raw reading-time text, or null.
+
+    The shape is checked by one regular expression per form, so only one- or
+    two-digit day, month and hour and four-digit years pass; the strict
+    datetime parser then rejects impossible dates and clock parts.  Jobs run
+    with ``spark.sql.timestampType=TIMESTAMP_NTZ`` and a UTC session zone, so
+    the parse is a pure wall-clock reading.
+    """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    p1, p2 = DAY_FIRST_PATTERN, ISO_PATTERN
-    day_first = _assemble(
-        _part(text, p1, 3), _part(text, p1, 2), _part(text, p1, 1),
-        _part(text, p1, 4), _part(text, p1, 5),
-        F.coalesce(F.nullif(F.regexp_extract(text, p1, 7), F.lit("")).cast("int"), F.lit(0)),
-    )
-    iso = _assemble(
-        _part(text, p2, 1), _part(text, p2, 2), _part(text, p2, 3),
-        _part(text, p2, 4), _part(text, p2, 5), _part(text, p2, 6),
-    )
-    return (F.when(text.rlike(p1), day_first)
-            .when(text.rlike(p2), iso)
-            .otherwise(F.lit(None).cast("timestamp_ntz")))
+    day_first = F.coalesce(F.try_to_timestamp(text, F.lit("d/M/yyyy H:mm")),
+                           F.try_to_timestamp(text, F.lit("d/M/yyyy H:mm:ss")))
+    iso = F.try_to_timestamp(text, F.lit("yyyy-M-d H:mm:ss"))
+    return (F.when(text.rlike(DAY_FIRST_PATTERN), day_first)
+            .when(text.rlike(ISO_PATTERN), iso)).cast("timestamp_ntz")
