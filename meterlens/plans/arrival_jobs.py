@@ -22,7 +22,7 @@ def upsert_readings(spark: SparkSession, folder: str, out_dir: str | None = None
     The current table lives under the output folder; each merge writes a new
     version beside it, so a rerun or restart merges into the last complete one.
     """
-    out = output_dir(spark, "upsert_readings", out_dir)
+    out = output_dir(spark, "upsert_readings", out_dir, folder)
     incoming = measures_nan_to_null(parsed_readings(table(spark, folder, "readings")))
     current = _latest_version(spark, out)
     merged = dedup.upsert(spark.read.parquet(current) if current else None, incoming)

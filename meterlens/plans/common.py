@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.session import apply_settings, shared_dir
@@ -13,11 +15,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where a job writes its files: ``out_dir`` if given, else under the shared folder."""
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str | None = None) -> str:
+    """Where a job writes its files: ``out_dir`` if given, else under the shared folder.
+
+    Jobs that keep state between runs (stream checkpoints, merged tables) pass
+    their input folder as ``source``, so each input gets its own state.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark).rstrip('/')}/meterlens-output/{job}"
+    base = f"{shared_dir(spark).rstrip('/')}/meterlens-output/{job}"
+    if source:
+        base += "/" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return base
 
 
 # Reading time parsed as in meterlens.functions.timeparse, for DuckDB.

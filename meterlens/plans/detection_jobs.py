@@ -172,3 +172,24 @@ def score_with_saved_models(spark: SparkSession, folder: str, out_dir: str | Non
     loaded = pipeline.load_models(spark, f"{out}/models")
     scored = pipeline.score_new(table(spark, folder, "readings"), loaded, ALL_ROWS)
     return reports.export_columns(scored)
+
+
+def refresh_reports_on_new_data(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Score the readings table, then rerun everything on a new input folder, replacing the outputs.
+
+    The new folder is the folder of exported CSV files (``reading_files``),
+    ingested by header name.  Predictions, building summary, models and every
+    report table are overwritten in place; the refreshed summary is returned.
+    """
+    from meterlens.sources import csv_lines
+
+    out = output_dir(spark, "refresh_reports_on_new_data", out_dir)
+    for raw in (table(spark, folder, "readings"),
+                csv_lines.typed_readings(table(spark, folder, "reading_files"))):
+        scored, models = pipeline.detect(raw, DEFAULT_CONFIG)
+        pipeline.save_models(spark, models, f"{out}/models")
+        reports.write_csv(reports.export_columns(scored), f"{out}/anomaly_predictions")
+        for name, frame in reports.all_reports(scored).items():
+            frame.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+        reports.write_csv(reports.building_summary(scored), f"{out}/building_summary", single_file=True)
+    return spark.read.parquet(f"{out}/reports/building_summary")
