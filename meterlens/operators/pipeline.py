@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.config import DEFAULT_CONFIG, MODEL_FEATURES, Config
+from meterlens.config import DEFAULT_CONFIG, Config
 from meterlens.operators import (cleaning, features, isolation_forest, neighbours, profiling,
                                  reports, robust_covariance, scaling)
 from meterlens.operators.quantiles import exact_percentiles
@@ -139,8 +141,6 @@ def load_models(spark: SparkSession, path: str) -> Models:
     scaler = scaling.scaler_from_frame(spark.read.parquet(f"{path}/scaler"))
     forest = spark.read.parquet(f"{path}/forest")
     cov_rows = sorted(spark.read.parquet(f"{path}/covariance").collect(), key=lambda r: r["position"])
-    import numpy as np
-
     location = np.array([r["location"] for r in cov_rows])
     precision = np.array([r["precision"] for r in cov_rows])
     thresholds = {r["detector"]: r["threshold"] for r in spark.read.parquet(f"{path}/thresholds").collect()}
@@ -151,5 +151,3 @@ def load_models(spark: SparkSession, path: str) -> Models:
     return Models(bounds, scaler, forest, meta["psi"], meta["trees"], thresholds["iso"], cov,
                   tuple(n for _, n, _, _ in scaler))
 
-
-FEATURES = MODEL_FEATURES

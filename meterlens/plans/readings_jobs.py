@@ -85,6 +85,19 @@ def missing_percent(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.missing_percent(table(spark, folder, "readings"))
 
 
+_READINGS_COLUMNS = ("reading_id", "building_id", "timestamp", *MEASURES, "meter_note", "received_at")
+
+
+def _missing(c: str) -> str:
+    cond = f"{c} IS NULL OR isnan({c})" if c in MEASURES else f"{c} IS NULL"
+    return (f"SELECT '{c}' AS column_name, "
+            f"round_even(100.0 * count(*) FILTER (WHERE {cond}) / count(*) * 100, 0) / 100 AS missing_pct "
+            f"FROM readings")
+
+
+MISSING_PERCENT_SQL = " UNION ALL ".join(_missing(c) for c in _READINGS_COLUMNS)
+
+
 def electricity_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Usable electricity readings per building, before any filling."""
     return profiling.coverage(_loaded(spark, folder))

@@ -7,6 +7,7 @@ CASES = [
     ("parse_timestamps", J.parse_timestamps, J.PARSE_TIMESTAMPS_SQL, 1),
     ("order_by_time", J.order_by_time, J.ORDER_BY_TIME_SQL, 1),
     ("profile_readings", J.profile_readings, J.PROFILE_READINGS_SQL, 0),
+    ("missing_percent", J.missing_percent, J.MISSING_PERCENT_SQL, 1),
     ("electricity_coverage", J.electricity_coverage, J.ELECTRICITY_COVERAGE_SQL, 1),
     ("top_covered_buildings", J.top_covered_buildings, J.TOP_COVERED_BUILDINGS_SQL, 1),
     ("keep_top_buildings", J.keep_top_buildings, J.KEEP_TOP_BUILDINGS_SQL, 1),
