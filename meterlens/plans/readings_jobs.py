@@ -174,7 +174,7 @@ BACKWARD_FILL_METERS_SQL = "SELECT reading_id, " + ", ".join(
 FILL_REMAINING_ZERO_SQL = "SELECT reading_id, " + ", ".join(
     f"coalesce({c}, 0.0) AS {c}" for c in MEASURES) + f" FROM ({BACKWARD_FILL_METERS_SQL})"
 
-# Filled rows with their series keys, for the later reference queries.
+# Filled rows with their series keys, for the SQL statements below.
 FILLED_READINGS_SQL = "SELECT reading_id, building_id, t, " + ", ".join(
     f"coalesce(last_value({c} IGNORE NULLS) OVER {_W_F}, first_value({c} IGNORE NULLS) OVER {_W_B}, 0.0) AS {c}"
     for c in MEASURES) + f" FROM ({LOADED_READINGS_SQL})"
