@@ -86,7 +86,7 @@ def default_rules() -> list[Rule]:
         Rule("repeated_words", F.col("n_repeat_words") / words, (0, 0.1), (0, 0.3)),
         Rule("repeated_lines", F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), (0, 0.05), (0, 0.3)),
         Rule("word_length", chars / words, (3, 9), (2, 14)),
-        Rule("letters", F.col("n_letters") / chars, (0.97, 2.0), (0.5, 2.0)),
+        Rule("letters", F.col("n_letters") / chars, (0.95, 2.0), (0.93, 2.0)),
         Rule("sentences", F.col("n_stops") / words, (0.01, 0.25), (0.003, 0.5)),
     ]
 
@@ -106,12 +106,11 @@ class VoteModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_votes(votes: DataFrame, names: list[str], rounds: int = 200, trust: float = 0.02) -> VoteModel:
+def fit_votes(votes: DataFrame, names: list[str], rounds: int = 200) -> VoteModel:
     """Estimate how often each rule is right about good and about bad documents, from all votes.
 
     Only the counts of the vote patterns are gathered, at most 3 to the power of the rules.  The first
-    guess doubts every document with a bad vote, and each rule starts with some right votes to its
-    credit, ``trust`` of all documents, so that a rule that stands alone isn't voted down.  No vote may speak against what it says, which tells
+    guess doubts every document with a bad vote.  No vote may speak against what it says, which tells
     the good class from the bad; abstaining says nothing.
     """
     counted = votes.groupBy(*names).count().collect()
@@ -121,8 +120,6 @@ def fit_votes(votes: DataFrame, names: list[str], rounds: int = 200, trust: floa
     weights, prior = np.tile([1.0, -1.0], (len(names), 1)), 0.8
     for _ in range(rounds):
         sure = {v: [(n * side) @ (cast == v) + 1 for side in (good, 1 - good)] for v in (1, -1)}  # one vote more of each
-        sure[1][0] += trust * n.sum()
-        sure[-1][1] += trust * n.sum()
         right = sure[1][0] / (sure[1][0] + sure[-1][0])  # of good documents, called good
         caught = sure[-1][1] / (sure[1][1] + sure[-1][1])  # of bad documents, called bad
         new = np.stack([np.maximum(0, np.log(right / (1 - caught))), np.minimum(0, np.log((1 - right) / caught))], axis=1)
