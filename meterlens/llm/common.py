@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Rows per Arrow batch: texts can be long, so fewer than Spark's default.
 ROWS_PER_BATCH = 1000
@@ -67,3 +68,11 @@ def steps(texts: list[str | None], most: int = BYTES_PER_STEP) -> Iterator[tuple
         total += len(data)
     if held:
         yield first, held
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``df``, written before and of a few numbers a row, marked for broadcast if it has at most ``rows``.
+
+    A larger one is left to a shuffled join.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

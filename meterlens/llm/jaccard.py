@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm.common import lists, map_batches, read, steps
+from meterlens.llm.common import broadcast_if_small, lists, map_batches, read, steps
 from meterlens.llm.components import connected_components
 from meterlens.llm.words import mix, shingles, word_hashes
 from meterlens.session import cut_lineage
@@ -132,7 +132,7 @@ def similar_groups(df: DataFrame, key: str, text: str, words: int = 5, percent:
              .select("id", F.explode("bands").alias("band")))
     shared = bands.groupBy("band").agg(F.min("id").alias("root"), F.count("*").alias("_n")).where("_n > 1")
     near = bands.join(shared, "band").where("id > root").select("id", "root").distinct()
-    groups = connected_components(near, "id", "root").withColumnRenamed("component", "leader")
+    groups = cut_lineage(connected_components(near, "id", "root").withColumnRenamed("component", "leader"), "groups")
 
     def work(batch: pa.RecordBatch) -> dict:
         sets = list(shingle_sets(batch.column(2).to_pylist(), words))
@@ -140,7 +140,7 @@ def similar_groups(df: DataFrame, key: str, text: str, words: int = 5, percent:
                 "tokens": lists(np.concatenate(sets).view(np.int64), [len(s) for s in sets])}
 
     kind = dict(df.dtypes)[key]
-    grouped = df.select(F.col(key).alias("id"), F.col(text).alias("_text")).join(groups, "id").select("id", "leader", "_text")
+    grouped = df.select(F.col(key).alias("id"), F.col(text).alias("_text")).join(broadcast_if_small(groups), "id").select("id", "leader", "_text")
     sets = cut_lineage(map_batches(grouped, work, f"id {kind}, leader {kind}, tokens array<long>"), "sets")
     leaders = sets.where("id = leader").select(F.col("leader").alias("_leader"), F.col("tokens").alias("_tokens"))
     common = F.size(F.array_intersect("tokens", "_tokens"))
