@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlens.llm.common import map_batches, read
+from meterlens.llm.common import broadcast_if_small, map_batches, read
 from meterlens.llm.words import mix
 from meterlens.session import cut_lineage
 
@@ -144,9 +144,8 @@ def remove_repeats(df: DataFrame, key: str, text: str) -> DataFrame:
     texts = df.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     prints = texts.select("id", F.sha2("text", 256).alias("print"))
     equal = prints.groupBy("print").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copies = cut_lineage(prints.join(equal, "print").where("id > original").select("id"), "copies").select("id", F.lit(True).alias("copy"))
-    # All that follows takes the texts from this one shuffle.
-    marked = texts.join(copies, "id", "left")
+    copies = cut_lineage(prints.join(equal, "print").where("id > original").select("id", F.lit(True).alias("copy")), "copies")
+    marked = texts.join(broadcast_if_small(copies), "id", "left")
 
     def trigger_rows(batch: pa.RecordBatch) -> dict:
         found = [phrases(t.encode())[:2] for t in batch.column(1).to_pylist()]
@@ -171,7 +170,9 @@ def remove_repeats(df: DataFrame, key: str, text: str) -> DataFrame:
         return {"id": batch.column(0).take(pa.array(np.concatenate(owner))), "trigger": trigger, "first": first,
                 "before": before, "count": count, "data": pa.array(data, pa.binary())}
 
-    held = map_batches(marked.join(shared, "id").select("id", "text", "places"), phrase_rows,
+    # Joined as below, with the same columns, so that both joins take the texts from one shuffle.
+    wanted = F.when(F.col("copy").isNull() & F.col("places").isNotNull(), F.col("text")).otherwise("")
+    held = map_batches(marked.join(shared, "id", "left").select("id", wanted, F.coalesce("places", F.array().cast("array<int>"))), phrase_rows,
                        f"id {kind}, trigger long, first long, before int, count int, data binary")
     repeats = (held.repartition("trigger").sortWithinPartitions("trigger", "id", "first")
                .mapInArrow(_order_phrases, f"id {kind}, start long, end long"))
