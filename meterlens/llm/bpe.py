@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterlens.llm.common import WHITE, lists, map_batches, read, tokenizer_json
+from meterlens.llm.common import WHITE, Remembered, lists, map_batches, read, tokenizer_json
 
 _NONE = 1 << 62
 _SHIFT = 32
 # Runs without Unicode white space; the tokenizer drops white space and never merges across it.
 _CHUNKS = re.compile(f"[^{WHITE}]+")
-#: Chunks of text that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+#: Chunks of text, and words, that a Python worker remembers.
+REMEMBERED = 150_000
 
 
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
@@ -95,37 +95,22 @@ class PairEncoder:
         self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.words = Remembered(self.word, REMEMBERED // 2)
+        self.chunks = Remembered(self.chunk, REMEMBERED)
 
     def word(self, word: str) -> bytes:
         """Ids of one word, as little-endian 32-bit integers."""
-        if (known := self.words.get(word)) is None:
-            symbols = list(word)
-            symbols[-1] += self.suffix
-            known = np.array([self.ids[s] for s in merge(symbols, self.ranks)], dtype="<i4").tobytes()
-            if len(word) <= 64:
-                self.words[word] = known
-        return known
+        symbols = list(word)
+        symbols[-1] += self.suffix
+        return np.array([self.ids[s] for s in merge(symbols, self.ranks)], dtype="<i4").tobytes()
 
     def chunk(self, chunk: str) -> bytes:
         if chunk.isascii() and chunk.isalpha():  # what normalising and splitting would make of it
-            return self.word(chunk.lower())
-        return b"".join(self.word(w) for w, _ in self.split(self.normalise(chunk)))
+            return self.words[chunk.lower()]
+        return b"".join(self.words[w] for w, _ in self.split(self.normalise(chunk)))
 
     def plain(self, text: str) -> bytes:
-        chunks = _CHUNKS.findall(text)
-        try:
-            return b"".join(map(self.chunks.__getitem__, chunks))
-        except KeyError:
-            if len(self.chunks) > REMEMBERED:
-                self.chunks.clear()
-                self.words.clear()
-            known = self.chunks
-            for c in chunks:
-                if c not in known:
-                    known[c] = self.chunk(c)
-            return b"".join(map(known.__getitem__, chunks))
+        return b"".join(map(self.chunks.__getitem__, _CHUNKS.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; strings of special tokens in it become those tokens."""

@@ -18,7 +18,7 @@ from meterlens.llm.common import map_batches, read, steps
 
 UNDETERMINED = "und"
 #: Labelled rows per language, and characters of them, that an automaton is built from.
-SAMPLE_ROWS, SAMPLE_CHARS = 400, 60_000
+SAMPLE_ROWS, SAMPLE_CHARS = 400, 40_000
 #: Long texts are cut into blocks of so many characters that are parsed side by side.
 BLOCK = 512
 _OTHER, _SPACE, _PAD = 1, 0, 2  # letters of no language's text; all that isn't a letter; past the end

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from meterlens.llm.common import map_batches, read
 
 #: Pages that the labeller is trained on, in order of a hash of their key.
-SAMPLE_PAGES = 200
+SAMPLE_PAGES = 120
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 16
 
 # Elements whose content is no text of the page.
@@ -191,13 +191,13 @@ class BlockLabeller:
         p = _sigmoid(both @ self.weights["out"][:-1] + self.weights["out"][-1])
         return (p, x, y, real, turned, both, seen, also) if keep else p
 
-    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 12, batch: int = 32, rate: float = 0.01) -> None:
+    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 30, batch: int = 32, rate: float = 0.01) -> None:
         """Adam on the log loss of all blocks."""
         moment = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in self.weights.items()}
         rng, step = np.random.default_rng(1), 0
         for _ in range(rounds):
-            order = rng.permutation(len(pages))
-            for at in range(0, len(order), batch):
+            order = np.argsort([len(p) + rng.random() for p in pages])  # pages of like length together
+            for at in rng.permutation(range(0, len(order), batch)):
                 some = order[at : at + batch]
                 p, x, y, real, turned, both, seen, also = self.chances([pages[i] for i in some], keep=True)
                 wanted = self.pad([labels[i][:, None] for i in some])[0][:, :, 0]
@@ -226,7 +226,7 @@ class BlockLabeller:
         return out
 
 
-def train_labeller(pages: list[str], copies: int = 3, seed: int = 2) -> BlockLabeller:
+def train_labeller(pages: list[str], copies: int = 6, seed: int = 2) -> BlockLabeller:
     """Train on ``pages`` and on copies of them with more elements that aren't main text."""
     rng = np.random.default_rng(seed)
     cut = [b for b in map(blocks, pages) if b]
@@ -240,6 +240,11 @@ def train_labeller(pages: list[str], copies: int = 3, seed: int = 2) -> BlockLab
             root = main[rng.integers(len(main))]
             new = [(tuple(x for x in path if x != "<article>") if set_aside(path) else ("<html>", "<body>", *root, *inner[rng.integers(len(inner))]), text, n)
                    for path, text, n in page]
+            # Short articles of short blocks, too, and pages that open without <html> or <body>.
+            if rng.random() < 0.4:
+                body = [b for b in new if not set_aside(b[0])]
+                new = body[: int(rng.integers(1, len(body) + 1))] if body else new
+            new = [(path, " ".join(text.split()[: int(rng.integers(1, 4))]) if rng.random() < 0.2 else text, n) for path, text, n in new]
             for _ in range(rng.integers(1, 5)):
                 top = ("<html>", "<body>", *(root if rng.random() < 0.3 and root else ()))
                 name = named[rng.integers(len(named))]
@@ -248,8 +253,9 @@ def train_labeller(pages: list[str], copies: int = 3, seed: int = 2) -> BlockLab
                     top, at = top[:2], 0
                 new[at:at] = [((*top, *name, *inner[rng.integers(len(inner))]), spare[rng.integers(len(spare))], float(rng.random() < 0.3))
                               for _ in range(rng.integers(1, 6))]
-            seen.append(new)
-    seen = [p[:400] for p in seen]
+            bare = [x for x in ("<html>", "<body>") if rng.random() < 0.4]
+            seen.append([(tuple(x for x in path if x not in bare), text, n) for path, text, n in new])
+    seen = [p[:100] for p in seen]
     labeller = BlockLabeller(PATH_SIZE + WORD_SIZE + 3)
     if seen:
         labeller.fit([features(p) for p in seen], [np.array([not set_aside(b[0]) for b in p], dtype=np.float32) for p in seen])

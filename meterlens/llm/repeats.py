@@ -11,6 +11,7 @@ neighbours: two strings are equal if they agree to the left of the trigger and t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from meterlens.session import cut_lineage
 LENGTH, WINDOW = 100, 32
 SPAN = LENGTH - WINDOW + 1
 #: Phrases that are put in order at a time.
-PHRASES_PER_STEP = 50_000
+PHRASES_PER_STEP = 20_000
 _BYTES = np.random.default_rng(3).integers(0, 2**64, size=256, dtype=np.uint64)
 
 
@@ -110,6 +111,8 @@ def _order_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def solve(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if table.num_rows < 2:
             return
+        same = pa.StructArray.from_arrays([table[c].combine_chunks() for c in ("trigger", "id", "first")], ["t", "i", "f"])
+        table = table.filter(pa.array([True, *(a != b for a, b in pairwise(same.to_pylist()))])).combine_chunks()  # rows given twice
         trigger, first = (table[c].to_numpy() for c in ("trigger", "first"))
         found = repeated_strings(trigger, table["before"].to_numpy().astype(np.int64), table["count"].to_numpy().astype(np.int64),
                                  table["data"].to_pylist())
@@ -138,7 +141,8 @@ def remove_repeats(df: DataFrame, key: str, text: str) -> DataFrame:
 
     A byte goes if a string of LENGTH bytes covers it that also starts earlier, in a text of a smaller key
     or before it in the same text; strings are judged on the texts as they are.  Of equal texts, all but
-    the one with the smallest key go whole.  A null text is empty; texts under LENGTH bytes stay.
+    the one with the smallest key go whole.  A null text is empty; texts under LENGTH bytes stay.  A row
+    given twice is no repeat of itself.
     """
     kind = dict(df.dtypes)[key]
     texts = df.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

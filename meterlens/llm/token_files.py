@@ -22,7 +22,7 @@ END_ID = 0
 # A byte-level tokenizer never merges across these pieces, so each is encoded once and remembered.
 _PIECES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: Pieces that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class PieceEncoder:
