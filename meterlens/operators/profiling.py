@@ -32,11 +32,11 @@ def missing_percent(df: DataFrame) -> DataFrame:
         miss = F.col(f.name).isNull()
         if isinstance(f.dataType, (DoubleType, FloatType)):
             miss = miss | F.isnan(F.col(f.name))
-        exprs.append(F.avg(miss.cast("double")).alias(f.name))
+        exprs.append((100.0 * F.count_if(miss) / F.count(F.lit(1))).alias(f.name))
     wide = df.agg(*exprs)
     names = [f.name for f in df.schema.fields]
     long = wide.unpivot([], names, "column_name", "share")
-    return long.select("column_name", round_half_even(F.col("share") * 100.0).alias("missing_pct"))
+    return long.select("column_name", round_half_even(F.col("share")).alias("missing_pct"))
 
 
 def coverage(loaded: DataFrame, key: str = "building_id", col: str = "electricity") -> DataFrame:

@@ -28,7 +28,7 @@ POS = "_pos"
 SEG_START = "_seg_start"
 SEG_ROWS = "_seg_rows"
 HALO = "_halo"
-DEFAULT_SEGMENT_ROWS = 500_000
+DEFAULT_SEGMENT_ROWS = 50_000
 
 
 

@@ -143,16 +143,16 @@ def detect_anomalies_all_buildings(spark: SparkSession, folder: str, out_dir: st
 
 
 def save_load_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Fit on the five best-covered buildings, save every model table, load them back, rescore.
+    """Fit on all buildings, save every model table, load them back, rescore.
 
     Returns per reading the scores from the fitted and from the loaded models,
     which agree exactly.
     """
     out = output_dir(spark, "save_load_models", out_dir)
-    scored, models = pipeline.detect(table(spark, folder, "readings"), DEFAULT_CONFIG)
-    pipeline.save_models(spark, models, f"{out}/models")
+    scored, models = pipeline.detect(table(spark, folder, "readings"), ALL_ROWS)
+    pipeline.save_models(spark, models, f"{out}/models", ALL_ROWS)
     loaded = pipeline.load_models(spark, f"{out}/models")
-    again = pipeline.score_new(table(spark, folder, "readings"), loaded, DEFAULT_CONFIG)
+    again = pipeline.score_new(table(spark, folder, "readings"), loaded, ALL_ROWS)
     a = scored.select("reading_id", "anomaly_score", "robust_distance", "vote_iso", "vote_robust")
     b = again.select("reading_id", F.col("anomaly_score").alias("loaded_anomaly_score"),
                      F.col("robust_distance").alias("loaded_robust_distance"),
@@ -175,7 +175,7 @@ def score_with_saved_models(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def refresh_reports_on_new_data(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Score the readings table, then rerun everything on a new input folder, replacing the outputs.
+    """Rerun scoring and reporting on a new input folder, replacing the outputs of an earlier run.
 
     The new folder is the folder of exported CSV files (``reading_files``),
     ingested by header name.  Predictions, building summary, models and every
@@ -184,12 +184,11 @@ def refresh_reports_on_new_data(spark: SparkSession, folder: str, out_dir: str |
     from meterlens.sources import csv_lines
 
     out = output_dir(spark, "refresh_reports_on_new_data", out_dir)
-    for raw in (table(spark, folder, "readings"),
-                csv_lines.typed_readings(table(spark, folder, "reading_files"))):
-        scored, models = pipeline.detect(raw, DEFAULT_CONFIG)
-        pipeline.save_models(spark, models, f"{out}/models")
-        reports.write_csv(reports.export_columns(scored), f"{out}/anomaly_predictions")
-        for name, frame in reports.all_reports(scored).items():
-            frame.write.mode("overwrite").parquet(f"{out}/reports/{name}")
-        reports.write_csv(reports.building_summary(scored), f"{out}/building_summary", single_file=True)
+    raw = pipeline.cut_lineage(csv_lines.typed_readings(table(spark, folder, "reading_files")), "ingested")
+    scored, models = pipeline.detect(raw, ALL_ROWS)
+    pipeline.save_models(spark, models, f"{out}/models", ALL_ROWS)
+    reports.write_csv(reports.export_columns(scored), f"{out}/anomaly_predictions")
+    for name, frame in reports.all_reports(scored).items():
+        frame.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    reports.write_csv(reports.building_summary(scored), f"{out}/building_summary", single_file=True)
     return spark.read.parquet(f"{out}/reports/building_summary")
