@@ -1,8 +1,9 @@
 """Byte-pair encoding by a segment tree over the ranks of adjacent pairs, and decoding.
 
 The tree's leaves hold the merge rank of each symbol and its right neighbour.  Its root names the
-leftmost pair of the lowest rank; a merge changes two leaves, each in logarithmic time, so even a
-word of a million letters is encoded in n log n steps.
+leftmost pair of the lowest rank; a merge changes three leaves, each in logarithmic time, so even a
+word of a million letters is encoded in n log n steps.  Short words merge side by side, a tree for each
+row of an array.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterlens.llm.common import WHITE, Remembered, lists, map_batches, read, tokenizer_json
+from meterlens.llm.common import WHITE, lists, map_batches, read, steps, tokenizer_json
 
 _NONE = 1 << 62
 _SHIFT = 32
-# Runs without Unicode white space; the tokenizer drops white space and never merges across it.
-_CHUNKS = re.compile(f"[^{WHITE}]+")
-#: Chunks of text, and words, that a Python worker remembers.
-REMEMBERED = 150_000
+# Pieces that the tokenizer never merges across: runs of ASCII letters or marks, single digits, and else
+# whatever lies between white space.  Before a character outside ASCII, which may join the last one, none ends.
+_CHUNKS = re.compile(rf"[A-Za-z]++(?![^\x00-\x7f])|[0-9](?![^\x00-\x7f])|[!-&(-/:-@\[-`{{-~]++(?=[A-Za-z])|[^{WHITE}]+")
+#: Chunks of text that a Python worker remembers from one batch to the next.
+REMEMBERED = 300_000
+#: Symbols of the longest words that are merged side by side.
+SIDE_BY_SIDE = 32
 
 
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
@@ -77,6 +81,58 @@ def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     return [p for p in parts if p is not None]
 
 
+class PairTable:
+    """Ranks of pairs of token ids, and the token that each pair becomes, for many pairs at a time."""
+
+    def __init__(self, ranks: dict[tuple[str, str], int], ids: dict[str, int]):
+        pairs = [(ids[a] << _SHIFT | ids[b], rank, ids[a + b]) for (a, b), rank in ranks.items()]
+        keys, rank, merged = np.array(pairs or [(-1, 0, 0)], dtype=np.int64).T
+        order = np.argsort(keys)
+        self.keys, self.ranks = keys[order], rank[order]
+        self.merged = np.zeros(rank.max() + 1, dtype=np.int64)
+        self.merged[rank] = merged
+
+    def leaves(self, a: np.ndarray, b: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Rank and place of each pair as one number; a negative id is no symbol."""
+        key = a << _SHIFT | b
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where((a >= 0) & (b >= 0) & (self.keys[at] == key), self.ranks[at] << _SHIFT | place, _NONE)
+
+    def merge(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge each row of ids, padded by -1 to a power of two, like ``merge``; gaps are -1."""
+        n, size = symbols.shape
+        # One column more on the right stands for the end, and, as place -1, for the start.
+        symbols = np.pad(symbols, ((0, 0), (0, 1)), constant_values=-1)
+        place = np.arange(size + 1)
+        after, before = np.tile(np.minimum(place + 1, size), (n, 1)), np.tile(np.where(place, place - 1, size), (n, 1))
+        tree = np.full((n, 2 * size), _NONE, dtype=np.int64)
+        tree[:, size:] = self.leaves(symbols[:, :-1], symbols[:, 1:], place[:-1])
+        for i in range(size - 1, 0, -1):
+            tree[:, i] = np.minimum(tree[:, 2 * i], tree[:, 2 * i + 1])
+        rows = np.flatnonzero(tree[:, 1] != _NONE)
+        while len(rows):
+            best = tree[rows, 1]
+            i = best & ((1 << _SHIFT) - 1)
+            gone = after[rows, i]
+            right, left = after[rows, gone], before[rows, i]
+            symbols[rows, i] = self.merged[best >> _SHIFT]
+            symbols[rows, gone] = -1
+            after[rows, i] = right
+            before[rows, right] = i
+            now = symbols[rows, i]
+            tree[rows, size + gone] = _NONE
+            tree[rows, size + i] = self.leaves(now, symbols[rows, right], i)
+            known = left < size
+            tree[rows[known], size + left[known]] = self.leaves(symbols[rows, left], now, left)[known]
+            for leaf in (gone, i, np.where(known, left, i)):
+                node = (size + leaf) >> 1
+                while node[0]:  # all leaves are equally deep
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+                    node >>= 1
+            rows = rows[tree[rows, 1] != _NONE]
+        return symbols[:, :-1]
+
+
 class PairEncoder:
     """Encodes whole texts with the vocabulary and merge ranks of a word-end BPE tokenizer file.
 
@@ -88,6 +144,7 @@ class PairEncoder:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
         self.ids = model["vocab"]
+        self.table = PairTable(self.ranks, self.ids)
         self.suffix = model.get("end_of_word_suffix") or ""
         tokenizer = Tokenizer.from_str(content)
         self.normalise = tokenizer.normalizer.normalize_str
@@ -95,29 +152,45 @@ class PairEncoder:
         self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
-        self.words = Remembered(self.word, REMEMBERED // 2)
-        self.chunks = Remembered(self.chunk, REMEMBERED)
-
-    def word(self, word: str) -> bytes:
-        """Ids of one word, as little-endian 32-bit integers."""
-        symbols = list(word)
-        symbols[-1] += self.suffix
-        return np.array([self.ids[s] for s in merge(symbols, self.ranks)], dtype="<i4").tobytes()
-
-    def chunk(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isalpha():  # what normalising and splitting would make of it
-            return self.words[chunk.lower()]
-        return b"".join(self.words[w] for w, _ in self.split(self.normalise(chunk)))
-
-    def plain(self, text: str) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, _CHUNKS.findall(text)))
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text; strings of special tokens in it become those tokens."""
-        if not self.special or not any(s in text for s in self.special):
-            return self.plain(text)
-        return b"".join(np.array([self.special[p]], dtype="<i4").tobytes() if p in self.special else self.plain(p)
-                        for p in self.between.split(text))
+        self.chunks: dict[str, bytes] = {}
+
+    def words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word, as little-endian 32-bit integers."""
+        out, groups = {}, {}
+        for w in words:
+            if len(w) > SIDE_BY_SIDE:
+                out[w] = np.array([self.ids[s] for s in merge([*w[:-1], w[-1] + self.suffix], self.ranks)], dtype="<i4").tobytes()
+            else:
+                groups.setdefault(max(2, 1 << (len(w) - 1).bit_length()), []).append(w)
+        for size, group in groups.items():
+            symbols = np.full((len(group), size), -1, dtype=np.int64)
+            lengths = np.array([len(w) for w in group])
+            symbols[np.arange(size) < lengths[:, None] - 1] = [self.ids[c] for w in group for c in w[:-1]]
+            symbols[np.arange(len(group)), lengths - 1] = [self.ids[w[-1] + self.suffix] for w in group]
+            merged = self.table.merge(symbols)
+            ends = (4 * np.cumsum((merged >= 0).sum(axis=1))).tolist()
+            raw = merged[merged >= 0].astype("<i4").tobytes()
+            out.update((w, raw[a:b]) for w, a, b in zip(group, [0, *ends], ends, strict=False))
+        return out
+
+    def learn(self, chunks: set[str]) -> None:
+        """Encode chunks that aren't known yet; those known before may go."""
+        new = [c for c in chunks if c not in self.chunks]
+        if len(self.chunks) + len(new) > REMEMBERED:
+            self.chunks, new = {}, list(chunks)
+        # What normalising and splitting make of ASCII letters is plain.
+        parts = {c: [c.lower()] if c.isascii() and c.isalpha() else [w for w, _ in self.split(self.normalise(c))] for c in new}
+        known = self.words(list({w for ws in parts.values() for w in ws}))
+        self.chunks.update((c, b"".join(map(known.__getitem__, ws))) for c, ws in parts.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts; strings of special tokens in them become those tokens."""
+        cut = [self.between.split(t) if any(s in t for s in self.special) else [t] for t in texts] if self.special else [[t] for t in texts]
+        # Every second part is a special token.
+        pieces = [[_CHUNKS.findall(p) if i % 2 == 0 else p for i, p in enumerate(parts)] for parts in cut]
+        self.learn({c for parts in pieces for p in parts[::2] for c in p})
+        return [b"".join(b"".join(map(self.chunks.__getitem__, p)) if i % 2 == 0 else self.special[p].to_bytes(4, "little")
+                         for i, p in enumerate(parts)) for parts in pieces]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by spaces, as a tokenizer file without a decoder does."""
@@ -139,7 +212,8 @@ def encode_and_decode(df: DataFrame, key: str, text: str, tokenizer: str) -> Dat
         encoder = _encoders.get(which)
         if encoder is None:
             encoder = _encoders[which] = PairEncoder(shared.value)
-        ids = [np.frombuffer(encoder.encode(t or ""), dtype="<i4") for t in batch.column(1).to_pylist()]
+        ids = [np.frombuffer(x, dtype="<i4") for _, held in steps(batch.column(1).to_pylist())
+               for x in encoder.encode([t.decode() for t in held])]
         return {key: batch.column(0), "ids": lists(np.concatenate(ids), [len(x) for x in ids]),
                 "decoded": [encoder.decode(x.tolist()) for x in ids]}
 

@@ -76,21 +76,3 @@ def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     A larger one is left to a shuffled join.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
-class Remembered(dict):
-    """Results of ``make`` by key, of which at least the last ``most`` used and at most twice as many stay."""
-
-    def __init__(self, make: Callable, most: int):
-        super().__init__()
-        self.make, self.most, self.older = make, most, {}
-
-    def __missing__(self, key):
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        value = self.older.get(key)
-        if value is None:
-            value = self.make(key)
-        self[key] = value
-        return value

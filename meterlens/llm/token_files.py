@@ -6,8 +6,10 @@ for each stripe, so readers skip stripes that can't hold a key and read the othe
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterlens.llm.common import WHITE, lists, map_batches, read, tokenizer_json
+from meterlens.llm.common import WHITE, lists, map_batches, read, steps, tokenizer_json
 from meterlens.session import scratch_path
 
 END_ID = 0
-# A byte-level tokenizer never merges across these pieces, so each is encoded once and remembered.
-_PIECES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-#: Pieces that a Python worker remembers; beyond that it starts anew.
+# A byte-level tokenizer never merges across these pieces, so each is encoded once and remembered: runs of
+# ASCII letters, digits or marks with the space before them, and else what lies between white space.
+_PIECES = re.compile(rf" ?(?:[A-Za-z]++(?![^\x00-\x7f])|[0-9]++(?![^\x00-\x7f])|[!-&(-/:-@\[-`{{-~]++(?=[A-Za-z0-9])|[^{WHITE}]+)"
+                     rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+#: Pieces that a Python worker remembers from one step to the next.
 REMEMBERED = 300_000
 
 
@@ -35,20 +39,19 @@ class PieceEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        pieces = _PIECES.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-            for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[p] = np.array(e.ids, dtype="<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, pieces))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        # A text with a string of a special token is one piece.
+        pieces = [[t] if any(s in t for s in self.special) else _PIECES.findall(t) for t in texts]
+        wanted = {p for ps in pieces for p in ps}
+        new = [p for p in wanted if p not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list(wanted)
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ends = np.cumsum([4 * len(x) for x in ids], dtype=np.int64).tolist()
+        raw = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
+        self.known.update((p, raw[a:b]) for p, a, b in zip(new, [0, *ends], ends, strict=False))
+        return [b"".join(map(self.known.__getitem__, ps)) for ps in pieces]
 
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -65,8 +68,9 @@ def encode_ids(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int |
     def work(batch: pa.RecordBatch) -> dict:
         encoder = _encoders.get(shared_id := zlib.crc32(shared.value[:1000].encode()) ^ len(shared.value))
         if encoder is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
             encoder = _encoders[shared_id] = PieceEncoder(shared.value)
-        ids = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
+        ids = [x + end for _, held in steps(batch.column(1).to_pylist()) for x in encoder.encode([t.decode() for t in held])]
         return {key: batch.column(0), "ids": lists(np.frombuffer(b"".join(ids), dtype="<i4"), [len(x) // 4 for x in ids])}
 
     return map_batches(df.select(key, text), work, f"{key} {dict(df.dtypes)[key]}, ids array<int>")

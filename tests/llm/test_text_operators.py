@@ -67,6 +67,17 @@ def test_merges_take_the_lowest_rank_first_and_then_the_leftmost():
         assert bpe.merge(list(symbols), ranks) == plain
 
 
+def test_pieces_of_mixed_texts_equal_the_tokenizers_library():
+    # Made up: letters, marks, combining characters, white space and control characters in any order.
+    draw = random.Random(4)
+    texts = ["", "don't I'll ''s", "a" * 300, "</s><|endoftext|> a"] + [
+        "".join(draw.choices("ab 'stL19\u00bd\u00e9\u0338\u0301<,.!_-\n\t \u00a0\u03a3\u03c2\u6f22\x1c\x85", k=draw.randint(1, 30))) for _ in range(3000)]
+    for file, encoder in (("word_bpe_49k.json", bpe.PairEncoder), ("byte_bpe_50k.json", token_files.PieceEncoder)):
+        library = Tokenizer.from_str(tokenizer_json(file))
+        wanted = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(x, dtype="<i4").tolist() for x in encoder(tokenizer_json(file)).encode(texts)] == wanted
+
+
 def test_token_files_read_back_in_key_order(spark, docs, texts, tmp_path):
     content = tokenizer_json("byte_bpe_50k.json")
     token_files.write_token_files(docs, str(tmp_path / "t"), "doc_id", "text", content)
