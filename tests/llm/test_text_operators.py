@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -89,7 +90,9 @@ def test_token_files_read_back_in_key_order(spark, docs, texts, tmp_path):
         start += len(ids)
 
 
-def test_repeated_strings_equal_a_scan_of_all_strings(docs, texts, nothing):
+@pytest.mark.parametrize("most", [repeats.PHRASES_PER_TRIGGER, 1])
+def test_repeated_strings_equal_a_scan_of_all_strings(docs, texts, nothing, monkeypatch, most):
+    monkeypatch.setattr(repeats, "PHRASES_PER_TRIGGER", most)
     got = {r.doc_id: r for r in repeats.remove_repeats(docs, "doc_id", "text").collect()}
     seen = set()
     for i, t in enumerate(texts):
@@ -106,6 +109,29 @@ def test_repeated_strings_equal_a_scan_of_all_strings(docs, texts, nothing):
     assert [r.n_removed for r in again] == [0, 0]
 
 
+def test_phrases_of_a_common_trigger_are_spread():
+    """A passage that every text shares leaves a phrase per text under one trigger, and few strings under one hash."""
+    rng = random.Random(6)
+    passage = sentence(rng, 40)
+    rows = []
+    for i in range(300):
+        raw = f"{sentence(rng, 30)} {passage} {sentence(rng, 30)}".encode()
+        rows += [(i, h, a, p - a, b - a + 1, raw[a : b + 100]) for h, p, a, b in zip(*(x.tolist() for x in repeats.phrases(raw)), strict=True)]
+    columns = dict(zip(("id", "trigger", "first", "before", "count", "data"), zip(*rows, strict=True), strict=True))
+    columns["trigger"] = np.array(columns["trigger"], dtype=np.uint64).view(np.int64)
+    assert np.unique(columns["trigger"], return_counts=True)[1].max() >= 300
+    out = repeats.split_phrases(pa.table(columns)).to_pylist()
+    assert np.unique([r["trigger"] for r in out if r["data"]], return_counts=True)[1].max() == 1
+    assert sum(r["count"] for r in out) == sum(columns["count"])
+
+
+def test_a_run_of_a_short_pattern_is_one_phrase():
+    for pattern in (b"x", b"ab", b"0123456789" * 5):
+        raw = pattern * (100_000 // len(pattern))
+        parse = repeats.phrases(raw)
+        assert (~repeats.continued(raw, *parse)).sum() <= 3 < len(parse[0])
+
+
 def test_similar_groups_equal_all_pairs(docs, texts, nothing):
     sets = {}
     for i, t in enumerate(texts):
