@@ -4,8 +4,9 @@ Documents that may be similar are first brought together by bands of minimum has
 threshold, no band agrees with a probability of about 1e-11, and less above it.  Within such a group
 every link is decided on whole sets.  Each member is compared with the group's first document; those it
 isn't linked to search the whole group for sets that share enough shingles with theirs (a T-occurrence
-search by DivideSkip).  Members linked to the first one are in one component already, so the search
-loses nothing, and a group of many copies costs one comparison a copy instead of all pairs.
+search by DivideSkip).  Members linked to the first one are in one component already, so the comparison
+loses nothing.  The search goes in rounds that each settle one set and all that are linked to it, and
+gives only links that join something new, so many copies cost neither all pairs of work nor of links.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ BANDS, ROWS = 48, 4
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Shingles of a group that one task searches, and that one task searches for; larger groups take more tasks.
 BLOCK_SHINGLES = 4_000_000
+#: Queries linked to one query from which on they are settled together with it.
+COPIES = 4
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -99,23 +102,91 @@ def occurring(query: list[int], inverted: dict[int, list[int]], least: int) -> d
 
 
 def search_group(members: pa.Table, queries: pa.Table, percent: int) -> pa.Table:
-    """Links from each query's set to those members' sets that are similar enough."""
-    if not members.num_rows or not queries.num_rows:
-        return pa.table({"a": members["id"][:0], "b": members["id"][:0]})
-    wanted = np.unique(queries["tokens"].combine_chunks().values.to_numpy())
-    ids, tokens = members["id"].to_pylist(), members["tokens"].combine_chunks()
-    values, sizes = tokens.values.to_numpy(), np.diff(tokens.offsets.to_numpy())
-    used = wanted[np.minimum(np.searchsorted(wanted, values), max(0, len(wanted) - 1))] == values
-    inverted: dict[int, list[int]] = {}
-    for t, s in zip(values[used].tolist(), np.repeat(np.arange(len(ids)), sizes)[used].tolist(), strict=True):
-        inverted.setdefault(t, []).append(s)
+    """Links that join each query's set with all sets it is similar to, at most one fewer than there are sets.
+
+    The search goes in rounds.  One query looks for all sets it is similar to, and leaves the search.  If many
+    other queries are among them, it also looks for all sets within twice the allowed distance: by the
+    triangle inequality, those queries can only be similar to these.  They search the ones that aren't linked
+    yet, and leave the search with it.
+    """
+    both = pa.concat_tables([members, queries]).combine_chunks()
+    ids = both["id"].to_pylist()
+    place: dict = {}
+    for i, own in enumerate(ids):
+        place.setdefault(own, i)
+    kept = np.fromiter(place.values(), dtype=np.int64, count=len(place))
+    both = both.take(pa.array(kept))
+    place = {ids[i]: n for n, i in enumerate(kept.tolist())}
+    asking = dict.fromkeys(place[own] for own in queries["id"].to_pylist())
+    tokens = both["tokens"].combine_chunks()
+    values, ends = tokens.values.to_numpy(), tokens.offsets.to_numpy()
+    sizes = np.diff(ends).tolist()
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    values = values[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    part = list(range(len(sizes)))
     a, b = [], []
-    for own, query in zip(queries["id"].to_pylist(), queries["tokens"].to_pylist(), strict=True):
-        for s, n in occurring(query, inverted, -(-percent * len(query) // 100)).items():
-            if ids[s] != own and 100 * n >= percent * (len(query) + int(sizes[s]) - n):
-                a.append(own)
-                b.append(ids[s])
-    return pa.table({"a": pa.array(a, members["id"].type), "b": pa.array(b, members["id"].type)})
+
+    def top(s: int) -> int:
+        while part[s] != s:
+            part[s] = s = part[part[s]]
+        return s
+
+    def join(s: int, t: int) -> None:
+        if (u := top(s)) != (v := top(t)):
+            part[u] = v
+            a.append(s)
+            b.append(t)
+
+    def index(used: np.ndarray) -> dict[int, list[int]]:
+        inverted: dict[int, list[int]] = {}
+        chosen = used[owners]
+        for t, s in zip(values[chosen].tolist(), owners[chosen].tolist(), strict=True):
+            inverted.setdefault(t, []).append(s)
+        return inverted
+
+    def near(s: int, inverted: dict[int, list[int]], least: int) -> dict[int, float]:
+        """Sets of at least ``least`` hundredths similarity to ``s``, with their similarity in hundredths."""
+        found = occurring(values[ends[s] : ends[s + 1]].tolist(), inverted, max(1, -(-least * sizes[s] // 100)))
+        return {t: 100 * n / union for t, n in found.items() if t != s and 100 * n >= least * (union := sizes[s] + sizes[t] - n)}
+
+    left = np.ones(len(sizes), dtype=bool)
+    inverted, indexed = index(left), len(sizes)
+    wide = 2 * percent - 100
+    while asking:
+        first = next(iter(asking))
+        linked = {t: j for t, j in near(first, inverted, percent).items() if left[t]}
+        for t in linked:
+            join(first, t)
+        done = [first]
+        if wide > 0 and sum(t in asking for t in linked) >= COPIES:
+            done += [t for t in linked if t in asking]
+            ring = {t: j for t, j in near(first, inverted, wide).items() if left[t] and t not in linked and top(t) != top(first)}
+            # Similar to a set of similarity j to the first: at least j + percent - 100 to the first itself.
+            reach = max(ring.values(), default=-1.0) + 1e-6
+            searching = [t for t in done[1:] if linked[t] + percent - 100 <= reach]
+            if searching:
+                used = np.zeros(len(sizes), dtype=bool)
+                used[list(ring)] = True
+                outer, size, joins = index(used), len(ring), 0
+                for t in searching:
+                    before = len(a)
+                    for other in near(t, outer, percent):
+                        join(t, other)
+                    joins += len(a) > before
+                    if len(a) > before and joins & (joins - 1) == 0:  # seldom enough to cost little
+                        apart = [o for o in ring if top(o) != top(first)]
+                        if 2 * len(apart) < size:
+                            used[:] = False
+                            used[apart] = True
+                            outer, size = index(used), len(apart)
+        for t in done:
+            del asking[t]
+        left[done] = False
+        if 2 * (now := int(left.sum())) < indexed:
+            inverted, indexed = index(left), now
+    own = both["id"].combine_chunks()
+    return pa.table({"a": own.take(pa.array(a, pa.int64())), "b": own.take(pa.array(b, pa.int64()))})
 
 
 def similar_groups(df: DataFrame, key: str, text: str, words: int = 5, percent: int = 80) -> DataFrame:

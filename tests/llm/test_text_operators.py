@@ -157,6 +157,37 @@ def test_t_occurrence_search_equals_counting():
             assert jaccard.occurring(sorted(query), inverted, least) == {i: len(s & query) for i, s in enumerate(sets) if len(s & query) >= least}
 
 
+def test_group_search_joins_all_similar_sets_with_few_links():
+    """Against all pairs, for clusters of near copies, chains of them and sets that only others link."""
+    rng = random.Random(8)
+    for trial in range(60):
+        percent = (80, 80, 60, 40)[trial % 4]
+        sets = [set(rng.sample(range(200), 40)) for _ in range(3)]
+        while len(sets) < 60:
+            s = set(rng.choice(sets))
+            for _ in range(rng.randint(0, 5)):
+                s.discard(rng.choice(sorted(s)))
+                s.add(rng.randrange(200))
+            sets.append(s)
+        table = pa.table({"id": range(60), "tokens": pa.array([sorted(s) for s in sets], pa.list_(pa.int64()))})
+        asks = sorted(rng.sample(range(60), rng.choice([5, 30, 60])))
+        members = table.slice(0, rng.choice([30, 60]))
+        links = jaccard.search_group(members, table.take(asks), percent).to_pylist()
+
+        def similar(i, j, sets=sets, percent=percent):
+            return 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
+
+        def parts(pairs):
+            part = list(range(60))
+            for i, j in pairs:
+                part = [part[i] if x == part[j] else x for x in part]
+            return {frozenset(i for i in range(60) if part[i] == x) for x in part}
+
+        present = {*range(members.num_rows), *asks}
+        assert all(similar(r["a"], r["b"]) for r in links) and len(links) < 60
+        assert parts((r["a"], r["b"]) for r in links) == parts((i, j) for i in asks for j in present if similar(i, j))
+
+
 def test_passages_are_found_in_spite_of_changed_words(spark):
     rng = random.Random(3)
     item = sentence(rng, 30)
