@@ -7,6 +7,7 @@ import pytest
 from meterlens.operators import isolation_forest as IF
 from meterlens.operators import neighbours as N
 from meterlens.operators import scaling
+from meterlens.operators.approximate_neighbours import approx_knn_join
 from meterlens.plans import detection_jobs as D
 from tests.conftest import sf_dir
 
@@ -104,6 +105,16 @@ def test_approx_knn_recall(spark):
             assert math.isclose(r["distance"], float(np.linalg.norm(x[me] - x[j])), rel_tol=1e-9)
 
 
+def test_approx_knn_gives_every_point_k_neighbours(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(size=(120, 3)), np.ones((60, 3))])
+    pts = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>")
+    got = {}
+    for r in approx_knn_join(pts, k=20, cell_rows=4, probes=2, member_probes=1, block_rows=16).collect():
+        got.setdefault(r["id"], []).append(r["rank"])
+    assert {i: sorted(v) for i, v in got.items()} == {i: list(range(1, 21)) for i in range(len(x))}
+
+
 def test_path_constant():
     assert [round(float(v), 6) for v in IF.path_constant([1, 2, 256])] == [0.0, 1.0, 10.244771]
 
