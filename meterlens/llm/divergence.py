@@ -1,9 +1,9 @@
 """How far the words of each source differ from those of the other sources of its language.
 
 Texts are counted by white-space chunks first, and each distinct chunk of the corpus is cut into terms
-once; joining the terms back gives every term's documents and occurrences.  Up to 64 documents of one
-language and source make a block, whose documents are the bits of one number, so that documents which
-hold a term in several chunks ("word", "Word,") count once without a row for each document.
+once; its counts go along to the terms.  A document with a term in several chunks ("word", "Word,") is
+then counted up to once for each.  Where that leaves open whether enough documents hold a term, the
+documents with its chunks are counted one by one.
 """
 
 from __future__ import annotations
@@ -13,82 +13,75 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlens.llm.common import map_batches, read
+from meterlens.llm.common import broadcast_if_small, map_batches, read
 from meterlens.session import cut_lineage
 
 #: A term: letters A-Z and whatever lies outside ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Chunks in more than this share of all rows are joined by broadcast; there can't be more of them than its inverse.
-FREQUENT = 1 / 1000
-#: Bytes of text that a task holds while blocks fill.
-BYTES_WAITING = 32 << 20
+#: Distinct chunks that a task holds before it passes their counts on.
+CHUNKS_HELD = 500_000
 #: Shares are whole billionths.
 UNIT = 1_000_000_000
 
 
-def count_chunks(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """(lang, source, block, chunk, docs, n): the documents of each block that hold a chunk, and how often.
+def count_chunks(docs: DataFrame) -> DataFrame:
+    """(lang, source, chunk, docs, n) of documents (text, lang, source); a chunk may have several rows.
 
     Chunks lie between ASCII white space, which no term contains.
     """
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("block", pa.int64()), ("chunk", pa.string()),
-                        ("docs", pa.int64()), ("n", pa.int64())])
-
-    def rows(block: int, group: tuple, texts: list[bytes]) -> pa.RecordBatch:
-        held, n = {}, Counter()
-        for i, words in enumerate(map(Counter, map(bytes.split, texts))):
-            bit = 1 << i
-            n.update(words)
-            for word in words:
-                held[word] = held.get(word, 0) | bit
-        masks = np.fromiter(held.values(), dtype=np.uint64, count=len(held)).view(np.int64)
-        chunks = pa.array(list(held), pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([group[0]] * len(held), pa.string()), pa.array([group[1]] * len(held), pa.string()),
-             pa.array(np.full(len(held), block)), chunks, pa.array(masks), pa.array([n[w] for w in held], pa.int64())], schema=schema)
+    def rows(counts: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (held, n) in counts.items():
+            size = len(n)
+            chunks = pa.array(n.keys(), pa.binary(), size=size).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(lang, pa.string()), size), pa.repeat(pa.scalar(source, pa.string()), size), chunks,
+                 pa.array([held[c] for c in n], pa.int64()), pa.array(n.values(), pa.int64(), size=size)],
+                names=["lang", "source", "chunk", "docs", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = TaskContext.get().partitionId() << 33, 0
-        waiting: dict[tuple, list[bytes]] = {}
+        counts: dict[tuple, tuple[Counter, Counter]] = {}
         for batch in batches:
-            for i, group in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                texts = waiting.setdefault(group, [])
-                texts.append(batch.column(0)[i].as_buffer().to_pybytes())
-                size += len(texts[-1])
-                if len(texts) == 64 or size > BYTES_WAITING:
-                    full = {group: waiting.pop(group)} if len(texts) == 64 else waiting
-                    for group, texts in full.items():
-                        yield rows(block, group, texts)
-                        size -= sum(map(len, texts))
-                        block += 1
-                    if full is waiting:
-                        waiting = {}
-        for i, (group, texts) in enumerate(waiting.items()):
-            yield rows(block + i, group, texts)
-
-    filled = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((text, "text"), (lang, "lang"), (source, "source"))))
-    return filled.where("text != ''").mapInArrow(run, "lang string, source string, block long, chunk string, docs long, n long")
-
-
-def count_terms(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """(lang, source, term, n_docs, n): documents that hold each term, and its occurrences.
-
-    Only A-Z is lower-cased.  A null text, language or source counts as empty.
-    """
-    counts = cut_lineage(count_chunks(docs, text, lang, source), "chunks")
+            texts = batch.column(0).cast(pa.binary())
+            for text, *group in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                held, n = counts.setdefault(tuple(group), (Counter(), Counter()))
+                words = text.as_py().split()
+                held.update(set(words))
+                n.update(words)
+            if sum(len(n) for _, n in counts.values()) > CHUNKS_HELD:
+                yield from rows(counts)
+                counts = {}
+        yield from rows(counts)
+
+    return docs.mapInArrow(run, "lang string, source string, chunk string, docs long, n long")
+
+
+def count_terms(docs: DataFrame, least_docs: int) -> DataFrame:
+    """(lang, source, term, n): occurrences of the terms that ``least_docs`` documents of a language hold."""
+    # A chunk has at most a row for each group of documents by then, however common it is.
+    groups = (count_chunks(docs).repartition("chunk").groupBy("chunk", "lang", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+              .groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "docs", "n")).alias("groups")))
     terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM), F.lit(0))
-    chunks = cut_lineage(counts.groupBy("chunk").agg(F.count("*").alias("rows")).withColumn("terms", terms).where(F.size("terms") > 0), "terms")
-    often = F.broadcast(chunks.where((F.col("rows") > counts.count() * FREQUENT) & (F.length("chunk") <= 1000)).select("chunk", "terms"))
-    # Frequent chunks would meet in one task of a shuffled join.
-    joined = counts.join(often, "chunk").unionByName(counts.join(often, "chunk", "left_anti").join(chunks.drop("rows"), "chunk"))
-    blocks = (joined.select("lang", "source", "block", F.explode("terms").alias("term"), "docs", "n")
-              .groupBy("lang", "source", "block", "term").agg(F.bit_or("docs").alias("docs"), F.sum("n").alias("n")))
-    return blocks.groupBy("lang", "source", "term").agg(F.sum(F.bit_count("docs")).alias("n_docs"), F.sum("n").alias("n"))
+    chunks = cut_lineage(groups.withColumn("terms", terms).where(F.size("terms") > 0), "chunks")
+    counted = (chunks.select("groups", F.explode("terms").alias("term")).select("term", F.inline("groups")).repartition("lang", "term")
+               .groupBy("lang", "term", "source").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"), F.sum("n").alias("n"))
+               .groupBy("lang", "term").agg(F.sum("most").alias("most"), F.sum("least").alias("least"),
+                                            F.collect_list(F.struct("source", "n")).alias("sources")))
+    likely = cut_lineage(counted.where(F.col("most") >= least_docs), "terms")
+
+    open_terms = likely.where(F.col("least") < least_docs).select("lang", "term")
+    forms = (chunks.select("chunk", F.explode("terms").alias("term")).join(broadcast_if_small(open_terms), "term")
+             .select("lang", "chunk", "term").distinct())
+    forms = cut_lineage(forms, "forms")
+    held = (docs.withColumn("doc", F.monotonically_increasing_id())
+            .select("lang", "doc", F.explode(F.array_distinct(F.split("text", r"[ \t-\r]+"))).alias("chunk"))
+            .join(broadcast_if_small(forms), ["lang", "chunk"]).select("lang", "term", "doc").distinct())
+    enough = held.groupBy("lang", "term").count().where(F.col("count") >= least_docs).select("lang", "term")
+    sure = likely.where(F.col("least") >= least_docs)
+    return sure.unionByName(likely.where(F.col("least") < least_docs).join(enough, ["lang", "term"])).select("lang", "term", F.inline("sources"))
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -130,12 +123,13 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     documents of their own; other columns don't matter.  An empty table gives no rows.  The number of
     sources of one language must be moderate, since the result holds all their pairs.
     """
-    counted = cut_lineage(count_terms(docs, text, lang, source), "counts")
-    whole = counted.groupBy("lang", "term").agg(F.sum("n").alias("all_n"), F.sum("n_docs").alias("docs")).where(F.col("docs") >= least_docs)
-    kept = cut_lineage(counted.drop("n_docs").join(whole.drop("docs"), ["lang", "term"]), "kept")
+    docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((text, "text"), (lang, "lang"), (source, "source"))))
+    counted = cut_lineage(count_terms(docs, least_docs), "counts")
+    whole = counted.groupBy("lang", "term").agg(F.sum("n").alias("all_n"))
+    kept = counted.join(whole, ["lang", "term"])
     langs = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_n").alias("all_total"))
-    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = docs.select(F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.coalesce(F.col(source), F.lit("")).alias("source")).distinct()
+    totals = counted.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    groups = docs.select("lang", "source").distinct()
     groups = (groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms", "all_total"])
               .withColumn("i", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1))
     groups = cut_lineage(groups, "groups")
