@@ -1,9 +1,9 @@
 """How far the words of each source differ from those of the other sources of its language.
 
-Texts are counted by white-space chunks first, and each distinct chunk of the corpus is cut into terms
-once; its counts go along to the terms.  A document with a term in several chunks ("word", "Word,") is
-then counted up to once for each.  Where that leaves open whether enough documents hold a term, the
-documents with its chunks are counted one by one.
+The documents with each white-space chunk are counted first, and each distinct chunk of the corpus is cut
+into terms once.  A document with a term in several chunks ("word", "Word,") counts up to once for each
+of them, so the sums can only be too high: terms that stay below the limit go, and the chunks of the
+others are joined back to the documents, which gives exact documents and occurrences.
 """
 
 from __future__ import annotations
@@ -29,59 +29,52 @@ UNIT = 1_000_000_000
 
 
 def count_chunks(docs: DataFrame) -> DataFrame:
-    """(lang, source, chunk, docs, n) of documents (text, lang, source); a chunk may have several rows.
+    """(lang, chunk, docs) of documents (text, lang); a chunk may have several rows, which add up.
 
     Chunks lie between ASCII white space, which no term contains.
     """
-    def rows(counts: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (held, n) in counts.items():
-            size = len(n)
-            chunks = pa.array(n.keys(), pa.binary(), size=size).cast(pa.string())
+    def rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, held in counts.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(lang, pa.string()), size), pa.repeat(pa.scalar(source, pa.string()), size), chunks,
-                 pa.array([held[c] for c in n], pa.int64()), pa.array(n.values(), pa.int64(), size=size)],
-                names=["lang", "source", "chunk", "docs", "n"])
+                [pa.repeat(pa.scalar(lang, pa.string()), len(held)), pa.array(held.keys(), pa.binary(), size=len(held)).cast(pa.string()),
+                 pa.array(held.values(), pa.int64(), size=len(held))], names=["lang", "chunk", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, tuple[Counter, Counter]] = {}
+        counts: dict[str, Counter] = {}
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary())
-            for text, *group in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                held, n = counts.setdefault(tuple(group), (Counter(), Counter()))
-                words = text.as_py().split()
-                held.update(set(words))
-                n.update(words)
-            if sum(len(n) for _, n in counts.values()) > CHUNKS_HELD:
+            for text, lang in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                counts.setdefault(lang, Counter()).update(set(text.split()))
+            if sum(map(len, counts.values())) > CHUNKS_HELD:
                 yield from rows(counts)
                 counts = {}
         yield from rows(counts)
 
-    return docs.mapInArrow(run, "lang string, source string, chunk string, docs long, n long")
+    return docs.select("text", "lang").mapInArrow(run, "lang string, chunk string, docs long")
 
 
 def count_terms(docs: DataFrame, least_docs: int) -> DataFrame:
     """(lang, source, term, n): occurrences of the terms that ``least_docs`` documents of a language hold."""
-    # A chunk has at most a row for each group of documents by then, however common it is.
-    groups = (count_chunks(docs).repartition("chunk").groupBy("chunk", "lang", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
-              .groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "docs", "n")).alias("groups")))
+    # By the second grouping, a chunk has one row for each language, however common it is.
+    langs = (count_chunks(docs).groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+             .groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")))
     terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM), F.lit(0))
-    chunks = cut_lineage(groups.withColumn("terms", terms).where(F.size("terms") > 0), "chunks")
-    counted = (chunks.select("groups", F.explode("terms").alias("term")).select("term", F.inline("groups")).repartition("lang", "term")
-               .groupBy("lang", "term", "source").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"), F.sum("n").alias("n"))
-               .groupBy("lang", "term").agg(F.sum("most").alias("most"), F.sum("least").alias("least"),
-                                            F.collect_list(F.struct("source", "n")).alias("sources")))
-    likely = cut_lineage(counted.where(F.col("most") >= least_docs), "terms")
-
-    open_terms = likely.where(F.col("least") < least_docs).select("lang", "term")
-    forms = (chunks.select("chunk", F.explode("terms").alias("term")).join(broadcast_if_small(open_terms), "term")
-             .select("lang", "chunk", "term").distinct())
-    forms = cut_lineage(forms, "forms")
-    held = (docs.withColumn("doc", F.monotonically_increasing_id())
-            .select("lang", "doc", F.explode(F.array_distinct(F.split("text", r"[ \t-\r]+"))).alias("chunk"))
-            .join(broadcast_if_small(forms), ["lang", "chunk"]).select("lang", "term", "doc").distinct())
-    enough = held.groupBy("lang", "term").count().where(F.col("count") >= least_docs).select("lang", "term")
-    sure = likely.where(F.col("least") >= least_docs)
-    return sure.unionByName(likely.where(F.col("least") < least_docs).join(enough, ["lang", "term"])).select("lang", "term", F.inline("sources"))
+    chunks = cut_lineage(langs.withColumn("terms", terms).where(F.size("terms") > 0), "chunks")
+    cut = chunks.select("chunk", "langs", F.explode("terms").alias("term")).select("chunk", "term", F.inline("langs"))
+    likely = (cut.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"))
+              .where(F.col("most") >= least_docs).select("lang", "term", (F.col("least") < least_docs).alias("open")))
+    likely = cut_lineage(likely, "likely")
+    forms = cut_lineage(cut.join(broadcast_if_small(likely), ["lang", "term"])
+                        .groupBy("lang", "chunk").agg(F.collect_list(F.struct("term", "open")).alias("terms")), "forms")
+    # Documents need telling apart only where a term's number of documents is still open.
+    words = (docs.withColumn("doc", F.monotonically_increasing_id())
+             .select("lang", "source", "doc", F.explode(F.split("text", r"[ \t-\r]+")).alias("chunk"))
+             .join(broadcast_if_small(forms), ["lang", "chunk"]).select("lang", "source", "doc", F.inline("terms")))
+    counts = (words.groupBy("lang", "source", "term", F.when(F.col("open"), F.col("doc")).alias("doc"))
+              .agg(F.count("*").alias("n"))
+              .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.count("doc").alias("docs"), F.count(F.when(F.col("doc").isNull(), 1)).alias("sure")))
+    counts = cut_lineage(counts, "counts")
+    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("sure").alias("sure"))
+    return counts.drop("docs", "sure").join(kept.where((F.col("sure") > 0) | (F.col("docs") >= least_docs)).select("lang", "term"), ["lang", "term"])
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
