@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Iterator
 
@@ -50,6 +51,22 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
     return df.mapInArrow(run, schema)
 
 
+_model: dict[str, object] = {}
+
+
+def only_model(content: str, make: Callable[[str], object]) -> object:
+    """What ``make`` builds from ``content``, kept for later batches of this Python worker.
+
+    A worker keeps one such model at a time, so the memory of earlier steps of a job is free for later ones.
+    """
+    which = f"{make.__module__}.{make.__qualname__} {hashlib.sha256(content.encode()).hexdigest()}"
+    if which not in _model:
+        _model.clear()
+        pa.default_memory_pool().release_unused()
+        _model[which] = make(content)
+    return _model[which]
+
+
 def lists(values: np.ndarray, sizes: np.ndarray | list[int]) -> pa.ListArray:
     """An Arrow list column from its concatenated values and the length of each list."""
     ends = np.concatenate([[0], np.cumsum(np.asarray(sizes, dtype=np.int64))]).astype(np.int32)

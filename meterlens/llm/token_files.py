@@ -6,55 +6,42 @@ for each stripe, so readers skip stripes that can't hold a key and read the othe
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from meterlens.llm.common import WHITE, lists, map_batches, read, steps, tokenizer_json
+from meterlens.llm.common import lists, map_batches, only_model, read, tokenizer_json
 from meterlens.session import scratch_path
 
 END_ID = 0
-# A byte-level tokenizer never merges across these pieces, so each is encoded once and remembered: runs of
-# ASCII letters, digits or marks with the space before them, and else what lies between white space.
-_PIECES = re.compile(rf" ?(?:[A-Za-z]++(?![^\x00-\x7f])|[0-9]++(?![^\x00-\x7f])|[!-&(-/:-@\[-`{{-~]++(?=[A-Za-z0-9])|[^{WHITE}]+)"
-                     rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-#: Pieces that a Python worker remembers from one step to the next.
-REMEMBERED = 600_000
+# How byte-level tokenizers split a text before merging: contractions, then letters, digits or marks with the
+# space before them, then white space.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class PieceEncoder:
-    """Encodes texts like the tokenizer itself, calling it once for each distinct piece."""
+class ByteEncoder:
+    """Encodes texts with the vocabulary of a byte-level tokenizer file.
+
+    Such files write each byte as one printable character: printable ones of Latin-1 as they are, the
+    others from code point 256 on.  Merges have the order of the ids, so ids serve as ranks.
+    """
 
     def __init__(self, content: str):
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        # A text with a string of a special token is one piece.
-        pieces = [[t] if any(s in t for s in self.special) else _PIECES.findall(t) for t in texts]
-        wanted = {p for ps in pieces for p in ps}
-        new = [p for p in wanted if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(wanted)
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = np.cumsum([4 * len(x) for x in ids], dtype=np.int64).tolist()
-        raw = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
-        self.known.update((p, raw[a:b]) for p, a, b in zip(new, [0, *ends], ends, strict=False))
-        return [b"".join(map(self.known.__getitem__, ps)) for ps in pieces]
-
-
-_encoders: dict[int, PieceEncoder] = {}
+        whole = json.loads(content)
+        special = {t["content"]: t["id"] for t in whole["added_tokens"]}
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in whole["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers; strings of special tokens become those tokens."""
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def encode_ids(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int | None = END_ID) -> DataFrame:
@@ -66,11 +53,8 @@ def encode_ids(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int |
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     def work(batch: pa.RecordBatch) -> dict:
-        encoder = _encoders.get(shared_id := zlib.crc32(shared.value[:1000].encode()) ^ len(shared.value))
-        if encoder is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
-            encoder = _encoders[shared_id] = PieceEncoder(shared.value)
-        ids = [x + end for _, held in steps(batch.column(1).to_pylist()) for x in encoder.encode([t.decode() for t in held])]
+        encoder = only_model(shared.value, ByteEncoder)
+        ids = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
         return {key: batch.column(0), "ids": lists(np.frombuffer(b"".join(ids), dtype="<i4"), [len(x) // 4 for x in ids])}
 
     return map_batches(df.select(key, text), work, f"{key} {dict(df.dtypes)[key]}, ids array<int>")
