@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterlens.llm.common import WHITE, lists, map_batches, read, steps, tokenizer_json
+from meterlens.llm.common import WHITE, lists, map_batches, only_model, read, steps, tokenizer_json
 
 _NONE = 1 << 62
 _SHIFT = 32
 # Pieces that the tokenizer never merges across: runs of ASCII letters or marks, single digits, and else
 # whatever lies between white space.  Before a character outside ASCII, which may join the last one, none ends.
 _CHUNKS = re.compile(rf"[A-Za-z]++(?![^\x00-\x7f])|[0-9](?![^\x00-\x7f])|[!-&(-/:-@\[-`{{-~]++(?=[A-Za-z])|[^{WHITE}]+")
-#: Chunks of text that a Python worker remembers from one batch to the next.
-REMEMBERED = 600_000
+#: Bytes that a Python worker spends on remembering chunks of text and their ids from one batch to the next.
+REMEMBERED = 96 << 20
 #: Symbols of the longest words that are merged side by side.
 SIDE_BY_SIDE = 32
 
@@ -153,6 +152,7 @@ class PairEncoder:
         self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.tokens = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
         self.chunks: dict[str, bytes] = {}
+        self.held = 0
 
     def words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word, as little-endian 32-bit integers."""
@@ -176,12 +176,14 @@ class PairEncoder:
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks that aren't known yet; those known before may go."""
         new = [c for c in chunks if c not in self.chunks]
-        if len(self.chunks) + len(new) > REMEMBERED:
-            self.chunks, new = {}, list(chunks)
+        if self.held > REMEMBERED:
+            self.chunks, self.held, new = {}, 0, list(chunks)
         # What normalising and splitting make of ASCII letters is plain.
         parts = {c: [c.lower()] if c.isascii() and c.isalpha() else [w for w, _ in self.split(self.normalise(c))] for c in new}
         known = self.words(list({w for ws in parts.values() for w in ws}))
         self.chunks.update((c, b"".join(map(known.__getitem__, ws))) for c, ws in parts.items())
+        # A string, its ids and their place in the table take about 200 bytes beside their content.
+        self.held += sum(map(len, new)) + 200 * len(new)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts; strings of special tokens in them become those tokens."""
@@ -197,33 +199,28 @@ class PairEncoder:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-_encoders: dict[int, PairEncoder] = {}
+def encode(df: DataFrame, key: str, text: str, tokenizer: str, decode: bool = False) -> DataFrame:
+    """``key`` and ``ids``, the token ids of each whole text (null: empty); with ``decode`` also ``decoded``, their text.
 
-
-def encode_and_decode(df: DataFrame, key: str, text: str, tokenizer: str) -> DataFrame:
-    """``key``, ``ids`` (token ids of each whole text; null: empty) and ``decoded`` (their text).
-
-    ``tokenizer`` is the content of a tokenizer file.
+    ``tokenizer`` is the content of a tokenizer file.  Repeated rows give repeated results; other columns
+    don't matter.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def work(batch: pa.RecordBatch) -> dict:
-        which = zlib.crc32(shared.value[:1000].encode()) ^ len(shared.value)
-        encoder = _encoders.get(which)
-        if encoder is None:
-            encoder = _encoders[which] = PairEncoder(shared.value)
+        encoder = only_model(shared.value, PairEncoder)
         ids = [np.frombuffer(x, dtype="<i4") for _, held in steps(batch.column(1).to_pylist())
                for x in encoder.encode([t.decode() for t in held])]
-        return {key: batch.column(0), "ids": lists(np.concatenate(ids), [len(x) for x in ids]),
-                "decoded": [encoder.decode(x.tolist()) for x in ids]}
+        out = {key: batch.column(0), "ids": lists(np.concatenate(ids), [len(x) for x in ids])}
+        return out | {"decoded": [encoder.decode(x.tolist()) for x in ids]} if decode else out
 
-    return map_batches(df.select(key, text), work, f"{key} {dict(df.dtypes)[key]}, ids array<int>, decoded string")
+    return map_batches(df.select(key, text), work,
+                       f"{key} {dict(df.dtypes)[key]}, ids array<int>" + ", decoded string" * decode)
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with the word-end vocabulary; count and digest the results."""
-    coded = encode_and_decode(read(spark, folder, "documents"), "doc_id", "text",
-                              tokenizer_json("word_bpe_49k.json", tokenizer_dir))
+    coded = encode(read(spark, folder, "documents"), "doc_id", "text", tokenizer_json("word_bpe_49k.json", tokenizer_dir), decode=True)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,14 +7,15 @@ that needs the fewest, normalised by the size of its text, wins.
 
 from __future__ import annotations
 
-import hashlib
+import json
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlens.llm.common import map_batches, read, steps
+from meterlens.llm.common import map_batches, only_model, read, steps
 
 UNDETERMINED = "und"
 #: Labelled rows per language, and characters of them, that an automaton is built from.
@@ -22,6 +23,10 @@ SAMPLE_ROWS, SAMPLE_CHARS = 400, 40_000
 #: Long texts are cut into blocks of so many characters that are parsed side by side.
 BLOCK = 512
 _OTHER, _SPACE, _PAD = 1, 0, 2  # letters of no language's text; all that isn't a letter; past the end
+#: The most frequent letters are one symbol each.  Where there are others, they are three digits each.
+FREQUENT, _BASE, _LONG = 100, 104, 255
+#: Symbols of a language's text that its automaton is built from.
+SAMPLE_SYMBOLS = 60_000
 
 
 class Automaton:
@@ -69,23 +74,39 @@ class Parser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        known = sorted({c for s in samples.values() for c in s.lower() if c.isalpha()})[:250]
-        code = np.fromiter((_OTHER if chr(i).isalpha() else _SPACE for i in range(0x110000)), np.uint8, 0x110000)
+        letters = Counter(c for s in samples.values() for c in s.lower() if c.isalpha())
+        known = sorted(sorted(letters, key=lambda c: (-letters[c], c))[:FREQUENT])
+        long = len(letters) > len(known)
+        code = np.fromiter(((_LONG if long else _OTHER) if chr(i).isalpha() else _SPACE for i in range(0x110000)), np.uint8, 0x110000)
         for k, c in enumerate(known):
             code[ord(c)] = k + 3
             if len(c.upper()) == 1:
                 code[ord(c.upper())] = k + 3
-        self.code, self.letters = code, len(known) + 3
-        self.automata = [Automaton(self.read([samples[x]])[0][0], self.letters) for x in self.languages]
+        self.code, self.digits = code, len(known) + 3
+        self.letters = self.digits + _BASE * long
+        self.automata = [Automaton(self.read([samples[x]])[0][0][:SAMPLE_SYMBOLS], self.letters) for x in self.languages]
+
+    @classmethod
+    def of_samples(cls, samples: str) -> Parser:
+        """From the samples of all languages as a JSON object."""
+        return cls(json.loads(samples))
 
     def read(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Letter codes of each text, a run of other characters being one; whether it has a letter."""
         out = []
         for t in texts:
-            c = self.code[np.frombuffer(t.encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+            points = np.frombuffer(t.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+            c = self.code[points]
             keep = c != _SPACE
             keep[1:] |= c[:-1] != _SPACE
-            out.append(c[keep])
+            c, points = c[keep], points[keep]
+            if len(at := np.flatnonzero(c == _LONG)):
+                size = np.where(c == _LONG, 3, 1)
+                first = (np.cumsum(size) - size)[at]
+                c = np.repeat(c, size)
+                for place, digit in enumerate((points[at] // _BASE**2, points[at] // _BASE % _BASE, points[at] % _BASE)):
+                    c[first + place] = self.digits + digit
+            out.append(c)
         return out, [bool((c != _SPACE).any()) for c in out]
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -136,9 +157,6 @@ class Parser:
         return names, np.where(lettered, np.clip(score, 0, 1), 0.0)
 
 
-_parsers: dict[str, Parser] = {}
-
-
 def sample_languages(df: DataFrame, key: str, text: str, lang: str, rows: int = SAMPLE_ROWS,
                      chars: int = SAMPLE_CHARS) -> dict[str, str]:
     """Up to ``chars`` characters of text for each language, from ``rows`` rows in order of a hash of their key."""
@@ -156,15 +174,12 @@ def identify_language(df: DataFrame, key: str, text: str, samples: dict[str, str
 
     A text that is null or has no letter gets ``und`` and 0; so does every text without samples.
     """
-    shared = df.sparkSession.sparkContext.broadcast(samples)
-    which = hashlib.sha256(repr(sorted(samples.items())).encode()).hexdigest()
+    shared = df.sparkSession.sparkContext.broadcast(json.dumps(samples))
     columns = [key, *(keep or [])]
     kinds = dict(df.dtypes)
 
     def work(batch: pa.RecordBatch) -> dict:
-        if (parser := _parsers.get(which)) is None:
-            _parsers.clear()
-            parser = _parsers[which] = Parser(shared.value)
+        parser = only_model(shared.value, Parser.of_samples)
         names, scores = [], []
         for _, held in steps(batch.column(len(columns)).to_pylist()):
             a, b = parser.predict([x.decode() for x in held])

@@ -253,5 +253,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return found.select("doc_id", *[F.size(F.filter(sure, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+    def count(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS),
                         F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

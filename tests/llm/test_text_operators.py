@@ -48,12 +48,12 @@ def nothing(docs):
 def test_bpe_equals_the_tokenizers_library(docs, texts, nothing):
     content = tokenizer_json("word_bpe_49k.json")
     library = Tokenizer.from_str(content)
-    got = {r.doc_id: r for r in bpe.encode_and_decode(docs, "doc_id", "text", content).collect()}
+    got = {r.doc_id: r for r in bpe.encode(docs, "doc_id", "text", content, decode=True).collect()}
     for i, t in enumerate(texts):
         ids = library.encode(t or "", add_special_tokens=False).ids
         assert got[i].ids == ids, t
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
-    assert bpe.encode_and_decode(nothing, "doc_id", "text", content).count() == 0
+    assert bpe.encode(nothing, "doc_id", "text", content).count() == 0
 
 
 def test_merges_take_the_lowest_rank_first_and_then_the_leftmost():
@@ -73,10 +73,11 @@ def test_pieces_of_mixed_texts_equal_the_tokenizers_library():
     draw = random.Random(4)
     texts = ["", "don't I'll ''s", "a" * 300, "</s><|endoftext|> a"] + [
         "".join(draw.choices("ab 'stL19\u00bd\u00e9\u0338\u0301<,.!_-\n\t \u00a0\u03a3\u03c2\u6f22\x1c\x85", k=draw.randint(1, 30))) for _ in range(3000)]
-    for file, encoder in (("word_bpe_49k.json", bpe.PairEncoder), ("byte_bpe_50k.json", token_files.PieceEncoder)):
+    words, whole = bpe.PairEncoder(tokenizer_json("word_bpe_49k.json")), token_files.ByteEncoder(tokenizer_json("byte_bpe_50k.json"))
+    for file, got in (("word_bpe_49k.json", words.encode(texts)), ("byte_bpe_50k.json", map(whole.encode, texts))):
         library = Tokenizer.from_str(tokenizer_json(file))
         wanted = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-        assert [np.frombuffer(x, dtype="<i4").tolist() for x in encoder(tokenizer_json(file)).encode(texts)] == wanted
+        assert [np.frombuffer(x, dtype="<i4").tolist() for x in got] == wanted
 
 
 def test_token_files_read_back_in_key_order(spark, docs, texts, tmp_path):
@@ -264,5 +265,16 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
 
 def test_digest_of_decoded_text(docs):
     content = tokenizer_json("word_bpe_49k.json")
-    row = bpe.encode_and_decode(docs.where("doc_id = 3"), "doc_id", "text", content).first()
+    row = bpe.encode(docs.where("doc_id = 3"), "doc_id", "text", content, decode=True).first()
     assert hashlib.sha256(row.decoded.encode()).hexdigest() == hashlib.sha256(b"one</w>").hexdigest()
+
+
+def test_languages_of_large_alphabets_are_told_apart():
+    draw = random.Random(2)
+    # Made up: three languages of 1,500 letters each.
+    alphabets = {"aa": range(0x4E00, 0x4E00 + 1500), "bb": range(0xAC00, 0xAC00 + 1500), "cc": range(0x5E00, 0x5E00 + 1500)}
+    words = {lang: ["".join(chr(draw.choice(letters)) for _ in range(3)) for _ in range(600)] for lang, letters in alphabets.items()}
+    parser = language.Parser({lang: " ".join(draw.choices(w, k=4000)) for lang, w in words.items()})
+    for lang, w in words.items():
+        texts = [" ".join(draw.choices(w, k=12)) for _ in range(50)]
+        assert parser.predict(texts)[0] == [lang] * 50
