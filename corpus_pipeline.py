@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm.bpe import encode_and_decode
+from meterlens.llm.bpe import encode
 from meterlens.llm.common import broadcast_if_small, map_batches, read, tokenizer_json
 from meterlens.llm.decontaminate import find_passages
 from meterlens.llm.jaccard import similar_groups
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document that is left."""
-    return encode_and_decode(docs, "doc_id", "text", tokenizer_json("word_bpe_49k.json")).select(
+    return encode(docs, "doc_id", "text", tokenizer_json("word_bpe_49k.json")).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
