@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlens.config import ANOMALY_TYPES
 from meterlens.functions import columns as C
+from meterlens.operators.series import DEFAULT_SEGMENT_ROWS, POS, SEG, segment_series
 
 VOTES = ("vote_iso", "vote_lof", "vote_robust")
 
@@ -128,6 +129,44 @@ def excess_cost(scored: DataFrame, price: float = 0.12) -> DataFrame:
         "baseline", "excess_kwh", (F.col("excess_kwh") * F.lit(price)).alias("cost"))
 
 
+def _with_excess(scored: DataFrame) -> DataFrame:
+    """Scored rows with ``excess_kwh``: an anomalous row's electricity above the mean of all normal rows."""
+    s = with_votes(scored)
+    baseline = s.where(F.col("is_anomaly") == 0).select(F.avg("electricity")).scalar()
+    above = F.when(F.col("is_anomaly") == 1, F.greatest(F.col("electricity") - baseline, F.lit(0.0)))
+    # Without any normal row there is no baseline.
+    return s.withColumn("excess_kwh", F.when(baseline.isNotNull(), above))
+
+
+def building_day_profile(scored: DataFrame) -> DataFrame:
+    """Readings, anomalies and excess electricity of each building and day; rows without a time are left out."""
+    days = _with_excess(scored).where(F.col("timestamp").isNotNull()).groupBy("building_id", F.to_date("timestamp").alias("day"))
+    return days.agg(F.count("*").alias("readings"), F.sum("is_anomaly").cast("long").alias("anomalies"),
+                    F.coalesce(F.sum("excess_kwh"), F.lit(0.0)).alias("excess_kwh"))
+
+
+def anomaly_episodes(scored: DataFrame, price: float = 0.12, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """Unbroken runs of anomalous rows in each building's series, with duration, peak score and cost.
+
+    All rows of a run have the same number of normal rows before them.  That number is counted within
+    segments of the series and carried over their borders, so a long series spreads over many tasks and a
+    run over a border stays one episode.
+    """
+    rows = _with_excess(scored).where(F.col("timestamp").isNotNull()).select(
+        "building_id", "timestamp", "reading_id", "is_anomaly", "anomaly_score", "excess_kwh")
+    rows = segment_series(rows, ["building_id"], time="timestamp", segment_rows=segment_rows)
+    normal = F.sum(1 - F.col("is_anomaly"))
+    earlier = Window.partitionBy("building_id").orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("building_id", SEG).agg(normal.alias("_normal")).select(
+        "building_id", SEG, F.coalesce(F.sum("_normal").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("building_id", SEG).orderBy(POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = rows.withColumn("_run", normal.over(within)).join(before, ["building_id", SEG]).where("is_anomaly = 1")
+    return (runs.groupBy("building_id", (F.col("_before") + F.col("_run")).alias("_run")).agg(
+        F.min_by("reading_id", POS).alias("first_reading_id"), F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"),
+        F.count("*").alias("readings"), F.max("anomaly_score").alias("peak_score"), F.coalesce(F.sum("excess_kwh"), F.lit(0.0)).alias("excess_kwh"))
+        .drop("_run").withColumn("cost", F.col("excess_kwh") * price))
+
+
 def anomalies_by_month(scored: DataFrame) -> DataFrame:
     s = with_votes(scored).where(F.col("timestamp").isNotNull() & (F.col("is_anomaly") == 1))
     return s.groupBy("month").agg(F.count(F.lit(1)).alias("anomalies"))

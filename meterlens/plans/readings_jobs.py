@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from meterlens.config import METERS, WEATHER
 from meterlens.functions import columns as C
 from meterlens.operators import cleaning, features, profiling, series
+from meterlens.operators.dedup import latest_per_key
+from meterlens.operators.resample import hourly_series
 from meterlens.plans.common import LOADED_READINGS_SQL, PARSE_T_SQL, output_dir, table
 from meterlens.session import cut_lineage
 from meterlens.sources.readings import load_readings as split_readings
@@ -397,3 +399,20 @@ FROM d GROUP BY building_id
 """
 
 
+
+
+def hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every building as a gapless hourly series, so that 168 rows are one week."""
+    return hourly_series(latest_per_key(_loaded(spark, folder)))
+
+
+HOURLY_READINGS_SQL = f"""
+WITH r AS (
+  SELECT *, date_trunc('hour', t) AS hour_start FROM ({LOADED_READINGS_SQL}) WHERE building_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY building_id, t ORDER BY received_at DESC, reading_id DESC) = 1),
+grid AS (SELECT building_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM r GROUP BY building_id)
+SELECT building_id, hour_start, count(reading_id) AS readings, sum(electricity) AS electricity, sum(chilled_water) AS chilled_water,
+  sum(steam) AS steam, sum(hot_water) AS hot_water, sum(gas) AS gas, sum(water) AS water, avg(temperature) AS temperature,
+  avg(humidity) AS humidity
+FROM grid LEFT JOIN r USING (building_id, hour_start) GROUP BY building_id, hour_start
+"""

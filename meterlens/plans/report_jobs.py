@@ -380,3 +380,35 @@ def anomaly_reports(spark: SparkSession, folder: str, out_dir: str | None = None
     for c in counts[1:]:
         total = total.unionByName(c)
     return index.join(total, "report", "left")
+
+
+def building_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, anomalies and excess electricity per building and day, for daily monitoring."""
+    return R.building_day_profile(_scored(spark, folder))
+
+
+_EXCESS_SQL = f"""
+SELECT *, CASE WHEN is_anomaly = 1 THEN greatest(electricity - (SELECT avg(electricity) FROM ({SCORED_SQL}) WHERE is_anomaly = 0), 0.0) END AS excess
+FROM ({SCORED_SQL})
+"""
+
+BUILDING_DAY_PROFILE_SQL = f"""
+SELECT building_id, CAST(timestamp AS DATE) AS day, count(*) AS readings, CAST(sum(is_anomaly) AS BIGINT) AS anomalies,
+  coalesce(sum(excess), 0.0) AS excess_kwh
+FROM ({_EXCESS_SQL}) WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def anomaly_episodes(spark: SparkSession, folder: str, price: float = 0.12) -> DataFrame:
+    """Successive anomalous readings of a building as episodes, for engineers to inspect."""
+    return R.anomaly_episodes(_scored(spark, folder), price)
+
+
+ANOMALY_EPISODES_SQL = f"""
+WITH p AS (
+  SELECT *, row_number() OVER s - row_number() OVER (PARTITION BY building_id, is_anomaly ORDER BY timestamp, reading_id) AS run
+  FROM ({_EXCESS_SQL}) WHERE timestamp IS NOT NULL WINDOW s AS (PARTITION BY building_id ORDER BY timestamp, reading_id))
+SELECT building_id, arg_min(reading_id, (timestamp, reading_id)) AS first_reading_id, min(timestamp) AS start_time, max(timestamp) AS end_time,
+  count(*) AS readings, max(anomaly_score) AS peak_score, coalesce(sum(excess), 0.0) AS excess_kwh, coalesce(sum(excess), 0.0) * 0.12 AS cost
+FROM p WHERE is_anomaly = 1 GROUP BY building_id, run
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("meter_lags", J.meter_lags, J.METER_LAGS_SQL, 1),
     ("unusual_electricity_top_buildings", J.unusual_electricity_top_buildings,
      J.UNUSUAL_ELECTRICITY_TOP_BUILDINGS_SQL, 1),
+    ("hourly_readings", J.hourly_readings, J.HOURLY_READINGS_SQL, 2),
 ]
 
 

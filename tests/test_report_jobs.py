@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from meterlens.operators import reports as R
 from meterlens.plans import report_jobs as J
 from tests.conftest import assert_same, duck, sf_dir
 
@@ -15,6 +16,8 @@ CASES = [
     ("rate_by_hour", J.rate_by_hour, J.RATE_BY_HOUR_SQL, 1),
     ("rate_by_month", J.rate_by_month, J.RATE_BY_MONTH_SQL, 1),
     ("excess_cost", J.excess_cost, J.EXCESS_COST_SQL, 0),
+    ("building_day_profile", J.building_day_profile, J.BUILDING_DAY_PROFILE_SQL, 2),
+    ("anomaly_episodes", J.anomaly_episodes, J.ANOMALY_EPISODES_SQL, 2),
     ("anomalies_by_month", J.anomalies_by_month, J.ANOMALIES_BY_MONTH_SQL, 1),
     ("peak_month", J.peak_month, J.PEAK_MONTH_SQL, 1),
     ("peak_hours", J.peak_hours, J.PEAK_HOURS_SQL, 1),
@@ -63,3 +66,9 @@ def test_approx_rate_by_hour_close(spark):
 def test_anomaly_reports_index(spark):
     idx = J.anomaly_reports(spark, sf_dir("sf0.001")).collect()
     assert len(idx) == 20 and all(r["rows"] is not None for r in idx)
+
+
+def test_episodes_join_over_segment_borders(spark):
+    scored = spark.read.parquet(sf_dir("sf0.001") + "/predictions.parquet")
+    whole, cut = (sorted(map(str, R.anomaly_episodes(scored, segment_rows=n).drop("excess_kwh", "cost").collect())) for n in (10**9, 7))
+    assert whole == cut
