@@ -6,7 +6,8 @@ the key puts one whole series into one task, so a building holding a third of
 all rows would run on one core.  Instead every series is cut into contiguous
 segments of about ``segment_rows`` rows:
 
-1. Rows are counted per (key, day): a small table, about rows / 24.
+1. Rows are counted per (key, day): a small table, about rows / 24.  Days with more rows than a segment
+   are divided further, at sampled borders on (time, row_id).
 2. A window over that table gives each day its segment and each segment the
    global position of its first row.
 3. Rows join their day's segment, and a window per (key, segment) numbers them,
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.session import cut_lineage
+
 SEG = "_seg"
 POS = "_pos"
 SEG_START = "_seg_start"
@@ -51,14 +54,26 @@ def segment_series(df: DataFrame, keys, time: str = "t", row_id: str = "reading_
     """Add segment id, segment start, segment size and 0-based series position.
 
     ``bucket`` is a coarse expression that never decreases along the order
-    (default: the day of ``time``); segments are runs of whole buckets.  Rows
+    (default: the day of ``time``); segments are runs of whole buckets, or of
+    parts of those with more than ``segment_rows`` rows.  Rows
     with a null ``time`` are not allowed; filter them first.
     """
     keys = list(keys)
     bucket = F.to_date(F.col(time)) if bucket is None else bucket
-    df = df.withColumn("_day", bucket)
-    per_day = df.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    by_key = Window.partitionBy(*keys).orderBy("_day")
+    df = df.withColumns({"_day": bucket, "_part": F.lit(0)})
+    per_day = cut_lineage(df.groupBy(*keys, "_day", "_part").agg(F.count(F.lit(1)).alias("_n")), "days")
+    full = per_day.where(F.col("_n") > segment_rows)
+    crowded = full.agg(F.sum("_n")).first()[0]
+    if crowded:
+        # Spark samples borders on (time, id) for these days, so even one instant is divided.
+        full = full.select(*keys, "_day")
+        parts = _join_on(df.drop("_part"), full, keys, ["_day"]).repartitionByRange(
+            2 * crowded // segment_rows + 1, *keys, "_day", time, row_id).withColumn("_part", F.spark_partition_id())
+        parts = cut_lineage(parts, "crowded")
+        df = _join_on(df, full, keys, ["_day"], "left_anti").unionByName(parts)
+        per_day = (per_day.where(F.col("_n") <= segment_rows)
+                   .unionByName(parts.groupBy(*keys, "_day", "_part").agg(F.count(F.lit(1)).alias("_n"))))
+    by_key = Window.partitionBy(*keys).orderBy("_day", "_part")
     days = (per_day
             .withColumn("_before", F.coalesce(
                 F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -66,8 +81,8 @@ def segment_series(df: DataFrame, keys, time: str = "t", row_id: str = "reading_
     seg_key = Window.partitionBy(*keys, SEG)
     days = (days.withColumn(SEG_START, F.min("_before").over(seg_key))
             .withColumn(SEG_ROWS, F.sum("_n").over(seg_key))
-            .select(*keys, "_day", SEG, SEG_START, SEG_ROWS))
-    rows = _join_on(df, days, keys, ["_day"]).drop("_day")
+            .select(*keys, "_day", "_part", SEG, SEG_START, SEG_ROWS))
+    rows = _join_on(df, days, keys, ["_day", "_part"]).drop("_day", "_part")
     local = Window.partitionBy(*keys, SEG).orderBy(F.col(time), F.col(row_id))
     return rows.withColumn(POS, F.col(SEG_START) + F.row_number().over(local) - 1)
 

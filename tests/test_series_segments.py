@@ -1,4 +1,4 @@
-from meterlens.operators import cleaning, features, profiling
+from meterlens.operators import cleaning, features, profiling, series
 from meterlens.sources.readings import parsed_readings, with_time
 from tests.conftest import sf_dir
 
@@ -31,3 +31,19 @@ def test_small_segments_order_by_time(spark):
     b = sorted(profiling.order_by_time(raw, segment_rows=41).collect())
     assert a == b
     assert sorted(r["position"] for r in a) == list(range(1, len(a) + 1))
+
+
+def test_one_full_hour_gives_bounded_segments(spark):
+    # Made up: nearly all rows of one series lie in one hour, and half of them in one instant.
+    rows = spark.range(20_000).selectExpr(
+        "id as reading_id", "if(id % 50 = 0, null, 'a') as building_id",
+        "timestamp_ntz'2016-05-01 10:00:00' + make_dt_interval(0, 0, 0, if(id % 2 = 0, 0, id % 3600)) + make_dt_interval(int(id % 97 = 0) * 3) as t",
+        "double(id % 13) as electricity").repartition(6)
+    cut = series.segment_series(rows, ["building_id"], segment_rows=1000).cache()
+    assert cut.groupBy("building_id", series.SEG).count().agg({"count": "max"}).first()[0] <= 3000
+    whole = series.segment_series(rows, ["building_id"], segment_rows=10**9)
+    columns = ["reading_id", series.POS]
+    assert sorted(cut.select(columns).collect()) == sorted(whole.select(columns).collect())
+    means = [{r.reading_id: round(r.electricity_rmean, 9) for r in series.rolling_features(
+        x, ["building_id"], ["electricity"], passthrough=["reading_id"]).collect()} for x in (cut, whole)]
+    assert means[0] == means[1] and len(means[0]) == 20_000
