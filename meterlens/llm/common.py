@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 from collections.abc import Callable, Iterator
@@ -32,6 +33,17 @@ def tokenizer_json(file: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def free_memory() -> None:
+    """Give memory that finished tasks left back to the system.
+
+    Python workers live on from stage to stage, and the memory of an executor is what all of them hold.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:  # only some C libraries have it
+        trim(0)
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``work`` to every Arrow batch of ``df``; it returns the output columns by name."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +52,7 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
     target = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
         for batch in batches:
             if batch.num_rows:
                 out = work(batch)
@@ -62,7 +75,7 @@ def only_model(content: str, make: Callable[[str], object]) -> object:
     which = f"{make.__module__}.{make.__qualname__} {hashlib.sha256(content.encode()).hexdigest()}"
     if which not in _model:
         _model.clear()
-        pa.default_memory_pool().release_unused()
+        free_memory()
         _model[which] = make(content)
     return _model[which]
 
