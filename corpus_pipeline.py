@@ -21,8 +21,10 @@ from meterlens.session import cut_lineage
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any language: no text, or no letter in it."""
     samples = sample_languages(docs, "doc_id", "text", "lang")
-    named = identify_language(docs, "doc_id", "text", samples, [c for c in docs.columns if c != "doc_id"])
-    return named.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    # Other names keep any column of the documents apart from what is added.
+    inner = docs.toDF(*(f"doc_{c}" for c in docs.columns))
+    named = identify_language(inner, "doc_doc_id", "doc_text", samples, [c for c in inner.columns if c != "doc_doc_id"])
+    return named.where(F.col("lang_pred") != UNDETERMINED).select(inner.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
