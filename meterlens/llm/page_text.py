@@ -25,10 +25,12 @@ from meterlens.llm.common import map_batches, read
 SAMPLE_PAGES = 120
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 16
 
-# Elements whose content is no text of the page.
-_HIDDEN = "script|style|head|template|noscript|svg|textarea|select|iframe|object|math"
-_TOKENS = re.compile(rf"<!--.*?(?:-->|$)|<({_HIDDEN})\b.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
+# Elements whose content is no text of the page.  A head's other elements have none, so it may stay open.
+_HIDDEN = "script|style|title|template|noscript|svg|textarea|select|iframe|object|math"
+# A tag ends at the first > outside quoted values; quotes count only after an equals sign.  What nothing closes
+# reaches to the end of the page, as in browsers, so no place is looked at twice.
+_TOKENS = re.compile(rf"<!--.*?(?:-->|$)|<(?:svg|math)(?=[\s/>])[^>]*+(?<=/)>|<({_HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|$)|<[!?][^>]*+(?:>|$)"
+                     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)(?:>|$)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                     "sub sup time tt u var wbr br".split())
@@ -79,6 +81,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                 add(" ")
             continue
         end()
+        if tag == "head":
+            continue
         if m[2]:
             if any(tag == name for name, _ in stack):
                 while stack.pop()[0] != tag:
