@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,12 +37,24 @@ def apply_minmax(df: DataFrame, scaler, col: str = "features", out: str = "scale
     return df.withColumn(out, F.array(*parts))
 
 
+def lowest_keys(df: DataFrame, key: Column, n: int) -> DataFrame:
+    """Rows of ``df`` that include the ``n`` with the lowest hash ``key``, and about twice as many at most.
+
+    One pass counts how many rows lie in the lowest half of all hashes, in the lowest quarter and so on.
+    """
+    limits = [-(1 << 63) + (1 << (64 - halvings)) for halvings in range(1, 41)]
+    held = df.agg(*[F.count_if(key < F.lit(limit)) for limit in limits]).first()
+    enough = [limit for limit, rows in zip(limits, held, strict=True) if rows >= n]
+    return df.where(key < F.lit(enough[-1])) if enough else df
+
+
 def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42, row_id: str = "reading_id") -> DataFrame:
     """Exactly min(n, rows) rows, uniformly without replacement, repeatable by seed.
 
     Rows are ranked by a seeded 64-bit hash of their id, so the sample does
-    not depend on partitioning or row order; ``orderBy().limit(n)`` runs as a
-    per-partition top-n followed by one bounded merge.
+    not depend on partitioning or row order.  Only rows below a limit that about
+    n of them pass are ordered, so the last task doesn't grow with the table.
     """
     key = F.xxhash64(F.lit(seed), F.col(row_id))
-    return df.withColumn("_sample_key", key).orderBy("_sample_key", row_id).limit(n).drop("_sample_key")
+    near = lowest_keys(df, key, n)
+    return near.withColumn("_sample_key", key).orderBy("_sample_key", row_id).limit(n).drop("_sample_key")

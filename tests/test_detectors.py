@@ -3,6 +3,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterlens.operators import isolation_forest as IF
 from meterlens.operators import neighbours as N
@@ -158,6 +159,15 @@ def test_sample_rows_exact_and_stable(spark):
     assert scaling.sample_rows(df, 5000, 42).count() == 1000
 
 
+def test_about_n_rows_reach_the_last_step_of_sampling(spark):
+    df = spark.range(200_000)
+    key = F.xxhash64(F.lit(42), F.col("id"))
+    near = scaling.lowest_keys(df, key, 500)
+    assert 500 <= near.count() <= 1300
+    lowest = [r[0] for r in df.orderBy(key, "id").limit(500).collect()]
+    assert sorted(r[0] for r in scaling.sample_rows(df, 500, 42, "id").collect()) == sorted(lowest)
+
+
 def test_minmax_constant_feature(spark):
     df = spark.createDataFrame([(1, [3.0, 1.0]), (2, [3.0, 2.0])], "reading_id long, features array<double>")
     sc = scaling.fit_minmax(df, ["a", "b"])
