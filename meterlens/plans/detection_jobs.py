@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlens.config import DEFAULT_CONFIG, Config
 from meterlens.operators import isolation_forest, neighbours, pipeline, reports, robust_covariance, scaling
-from meterlens.operators import approximate_neighbours
+from meterlens.operators import approximate_neighbours, monthly_forests
 from meterlens.plans.common import output_dir, table
 from meterlens.sources.readings import parsed_readings
 
@@ -59,6 +59,18 @@ def isolation_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("reading_id", "isolation_score", "anomaly_score", "vote_iso")
 
 
+def monthly_retrained_scores(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each month's readings scored by a forest trained on all earlier months; the models of all months are saved."""
+    feats, _ = _features(spark, folder)
+    rows = feats.select("reading_id", F.trunc("t", "month").alias("month"), "features")
+    scores, models = monthly_forests.monthly_scores(rows, ALL_ROWS.trees, ALL_ROWS.max_samples, ALL_ROWS.contamination, ALL_ROWS.seed)
+    if models:
+        out = output_dir(spark, "monthly_retrained_scores", out_dir)
+        for name, frame in vars(models).items():
+            frame.write.mode("overwrite").parquet(f"{out}/{name}")
+    return scores
+
+
 def feature_importance(spark: SparkSession, folder: str, top: int = 15) -> DataFrame:
     """The 15 features the forest splits on most, by node-size share of split nodes."""
     _, scaler, forest, _ = _forest(spark, folder)
