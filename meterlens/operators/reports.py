@@ -104,11 +104,12 @@ def rate_by_month(scored: DataFrame) -> DataFrame:
     return _rate_by(scored, "month")
 
 
-def approx_rate_by_hour(scored: DataFrame, fraction: float = 0.5, seed: int = 42) -> DataFrame:
+def approx_rate_by_hour(scored: DataFrame, fraction: float = 0.9, seed: int = 42) -> DataFrame:
     """Hourly anomaly rate from a Bernoulli sample of the rows.
 
     With fraction f and n rows in an hour the rate's standard error is
-    sqrt(p(1 - p)(1 - f) / (f n)): about 0.22 points at 10,000 rows and f = 0.5.
+    sqrt(p(1 - p)(1 - f) / (f n)).  At f = 0.9 one point is six standard errors for
+    10,000 rows and any rate, and more for larger hours.
     """
     sample = scored.sample(withReplacement=False, fraction=fraction, seed=seed)
     return _rate_by(sample, "hour").select("hour", "anomaly_rate")

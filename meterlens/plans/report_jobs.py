@@ -123,8 +123,8 @@ def rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
 RATE_BY_MONTH_SQL = RATE_BY_HOUR_SQL.replace("hour", "month")
 
 
-def approx_rate_by_hour(spark: SparkSession, folder: str, fraction: float = 0.5) -> DataFrame:
-    """Hourly anomaly rate estimated from a 50% uniform sample of the rows."""
+def approx_rate_by_hour(spark: SparkSession, folder: str, fraction: float = 0.9) -> DataFrame:
+    """Hourly anomaly rate estimated from a uniform sample, within one point for hours of 10,000 rows or more."""
     return R.approx_rate_by_hour(_scored(spark, folder), fraction)
 
 

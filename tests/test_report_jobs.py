@@ -56,7 +56,7 @@ def test_approx_rate_by_hour_close(spark):
     folder = sf_dir("sf0.1")
     exact = {r["hour"]: (r["anomaly_rate"], r["rows"]) for r in J.rate_by_hour(spark, folder).collect()}
     approx = {r["hour"]: r["anomaly_rate"] for r in J.approx_rate_by_hour(spark, folder).collect()}
-    f = 0.5
+    f = 0.9
     for h, (rate, n) in exact.items():
         p = max(rate / 100.0, 0.01)
         bound = 5 * 100 * math.sqrt(p * (1 - p) * (1 - f) / (f * n))
