@@ -1,3 +1,7 @@
+import statistics
+
+import pytest
+
 from meterlens.operators import cleaning, features, profiling, series
 from meterlens.sources.readings import parsed_readings, with_time
 from tests.conftest import sf_dir
@@ -47,3 +51,23 @@ def test_one_full_hour_gives_bounded_segments(spark):
     means = [{r.reading_id: round(r.electricity_rmean, 9) for r in series.rolling_features(
         x, ["building_id"], ["electricity"], passthrough=["reading_id"]).collect()} for x in (cut, whole)]
     assert means[0] == means[1] and len(means[0]) == 20_000
+
+
+def test_trailing_stats_equal_each_frame(spark):
+    # Made up: gaps, a constant stretch after a spike, and two series; windows of 7 rows over segments of 40.
+    rows = spark.range(600).selectExpr(
+        "id as reading_id", "if(id % 3 = 0, 'a', 'b') as building_id", "timestamp_ntz'2016-05-01 00:00:00' + make_dt_interval(0, int(id)) as t",
+        "case when id % 11 = 0 then null when id = 300 then 1e9 when id > 300 then 0.1 else double(id * id % 101) end as x")
+    seg = series.segment_series(rows, ["building_id"], segment_rows=40)
+    rolled = series.rolling_features(seg, ["building_id"], ["x"], window=7, lags=(1,), passthrough=["reading_id"])
+    assert "RowFrame, -6, currentrow" not in rolled._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.reading_id: (r.x_rmean, r.x_rstd) for r in rolled.collect()}
+    held = {}
+    for r in rows.orderBy("t").collect():
+        frame = [v for v in held.setdefault(r.building_id, []) + [r.x]][-7:]
+        held[r.building_id].append(r.x)
+        known = [v for v in frame if v is not None]
+        assert got[r.reading_id][0] == (pytest.approx(statistics.fmean(known), rel=1e-12) if known else None)
+        assert got[r.reading_id][1] == pytest.approx(statistics.stdev(known) if len(known) > 1 else 0.0, rel=1e-9, abs=1e-12)
+        assert len(set(known)) != 1 or got[r.reading_id][1] == 0.0
+    assert len(got) == 600
