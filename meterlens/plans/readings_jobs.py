@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.config import METERS, WEATHER
+from meterlens.config import METERS, NOT_MEASURED, WEATHER
 from meterlens.functions import columns as C
 from meterlens.operators import cleaning, features, profiling, series
 from meterlens.operators.dedup import latest_per_key
@@ -144,7 +144,7 @@ def approx_distinct_buildings(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def _filled(spark, folder, forward=True, backward=True, zero=True):
-    return cleaning.fill_readings(_loaded(spark, folder), KEYS, forward=forward,
+    return cleaning.fill_readings(_loaded(spark, folder).drop(*NOT_MEASURED), KEYS, forward=forward,
                                   backward=backward, zero=zero)
 
 
@@ -239,7 +239,7 @@ WINSORIZE_METERS_SQL = (f"WITH b AS ({METER_CLIP_BOUNDS_SQL}) SELECT reading_id,
 
 
 def _clean(spark, folder, keys=KEYS, segment_rows=series.DEFAULT_SEGMENT_ROWS):
-    return cleaning.clean_readings(_loaded(spark, folder), keys, segment_rows=segment_rows)
+    return cleaning.clean_readings(_loaded(spark, folder).drop(*NOT_MEASURED), keys, segment_rows=segment_rows)
 
 
 CLEAN_COLUMNS = ["reading_id", "building_id", "t", *METERS, *WEATHER, "all_zero"]
@@ -279,9 +279,7 @@ def keyless_features(spark: SparkSession, folder: str) -> DataFrame:
 
     Still parallel: the single series is cut into segments like any other.
     """
-    feats = features.engineer_features(
-        cleaning.clean_readings(_loaded(spark, folder), keys=()).rows, keys=())
-    return features.feature_table(feats)
+    return features.feature_table(_features(spark, folder, keys=()))
 
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +360,7 @@ def unusual_electricity_top_buildings(spark: SparkSession, folder: str, k: int =
     """
     loaded = _loaded(spark, folder)
     chosen = profiling.top_entities(profiling.coverage(loaded), k)
-    rows = profiling.keep_entities(loaded, chosen)
+    rows = profiling.keep_entities(loaded, chosen).drop(*NOT_MEASURED)
     cleaned = cleaning.clean_readings(rows, KEYS)
     feats = series.rolling_features(cleaned.rows, KEYS, ["electricity"], lags=(),
                                     passthrough=["reading_id"])

@@ -2,7 +2,8 @@ import statistics
 
 import pytest
 
-from meterlens.operators import cleaning, features, profiling, series
+from meterlens.config import Config
+from meterlens.operators import cleaning, features, pipeline, profiling, quantiles, series
 from meterlens.sources.readings import parsed_readings, with_time
 from tests.conftest import sf_dir
 
@@ -71,3 +72,28 @@ def test_trailing_stats_equal_each_frame(spark):
         assert got[r.reading_id][1] == pytest.approx(statistics.stdev(known) if len(known) > 1 else 0.0, rel=1e-9, abs=1e-12)
         assert len(set(known)) != 1 or got[r.reading_id][1] == 0.0
     assert len(got) == 600
+
+
+def test_times_are_parsed_once(spark):
+    raw = spark.createDataFrame([(i, "a", f"{1 + i % 28}/05/2016 10:00", float(i)) for i in range(50)],
+                                "reading_id long, building_id string, timestamp string, electricity double")
+    filled = cleaning.fill_readings(parsed_readings(raw))
+    assert "gettimestamp" not in filled._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert filled.count() == 50
+
+
+def test_ranks_of_one_column_share_a_sketch(spark, monkeypatch):
+    sketched = []
+    approx = quantiles.F.percentile_approx
+    monkeypatch.setattr(quantiles.F, "percentile_approx", lambda *a: sketched.append(1) or approx(*a))
+    rows = spark.range(50_001).selectExpr("double(id) as x", "double(-2 * id) as y")
+    found = quantiles.exact_percentiles(rows, ["x", "y"], [0.01, 0.5])
+    assert found == {("x", 0.01): 500.0, ("x", 0.5): 25_000.0, ("y", 0.01): -99_000.0, ("y", 0.5): -50_000.0}
+    assert len(sketched) == 2
+
+
+def test_scaler_names_the_features_present(spark):
+    rows = spark.createDataFrame([(1, 2.0, 5.0), (2, 4.0, 5.0)], "reading_id long, electricity double, gas double")
+    scaled, scaler = pipeline.scale(features.select_features(rows), Config())
+    assert [s[1:] for s in scaler] == [("electricity", 2.0, 4.0), ("gas", 5.0, 5.0)]
+    assert sorted(r.scaled for r in scaled.collect()) == [[0.0, 0.0], [1.0, 0.0]]
