@@ -11,10 +11,8 @@ gives only links that join something new, so many copies cost neither all pairs
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +29,9 @@ from meterlens.session import cut_lineage
 BANDS, ROWS = 48, 4
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Shingles of a group that one task searches, and that one task searches for; larger groups take more tasks.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
+#: Entries of a list that are counted in the time that it takes to begin a binary search in it.
+SEARCH_COST = 5000
 #: Queries linked to one query from which on they are settled together with it.
 COPIES = 4
 
@@ -73,32 +73,30 @@ def sketch(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return map_batches(df.select(key, text), work, f"id {dict(df.dtypes)[key]}, n long, one long, two long, bands array<long>")
 
 
-def occurring(query: list[int], inverted: dict[int, list[int]], least: int) -> dict[int, int]:
+def occurring(query: Iterable[int], inverted: Mapping[int, Sequence[int]], least: int) -> dict[int, int]:
     """Sets that share at least ``least`` tokens with ``query``, and how many (DivideSkip).
 
     The longest lists are left out of the merge: a set can reach ``least`` only if it occurs often enough
-    in the short ones.  What the merge finds is then looked up in the long lists by binary search.
+    in the short ones.  What the merge finds is then looked up in the long lists: by binary search if they are
+    so long that it takes less time than to count all they hold.
     """
     found = sorted((inverted[t] for t in query if t in inverted), key=len)
     if len(found) < least:
         return {}
     skipped = min(least - 1, int(least / (0.01 * math.log2(len(found[-1]) + 1) + 1)))
     short, long = found[: len(found) - skipped], found[len(found) - skipped :]
-    counts: dict[int, int] = {}
-    for s in heapq.merge(*short) if len(short) < 64 else (x for part in short for x in part):
-        counts[s] = counts.get(s, 0) + 1
-    out = {}
-    for s, n in counts.items():
-        if n < least - skipped:
-            continue
-        for i, part in enumerate(long):
-            if n + len(long) - i < least:
-                break
-            at = bisect_left(part, s)
-            n += at < len(part) and part[at] == s
-        if n >= least:
-            out[s] = n
-    return out
+    counts = np.bincount(np.concatenate(short))
+    sets = np.flatnonzero(counts >= least - skipped)
+    counts = counts[sets]
+    if len(sets) and long:
+        if sum(map(len, long)) < len(long) * (SEARCH_COST + 16 * len(sets)):
+            counts += np.bincount(np.concatenate(long), minlength=sets[-1] + 1)[sets]
+        else:
+            for part in long:
+                at = np.searchsorted(part, sets)
+                counts += np.take(part, at, mode="clip") == sets
+    enough = counts >= least
+    return dict(zip(sets[enough].tolist(), counts[enough].tolist(), strict=True))
 
 
 def search_group(members: pa.Table, queries: pa.Table, percent: int) -> pa.Table:
@@ -124,6 +122,11 @@ def search_group(members: pa.Table, queries: pa.Table, percent: int) -> pa.Table
     owners = np.repeat(np.arange(len(sizes)), sizes)
     values = values[ends[0] : ends[-1]]
     ends = ends - ends[0]
+    # Only tokens that several sets hold can be shared; their holders stay in order, token by token.
+    order = np.argsort(values, kind="stable")
+    same = np.diff(values[order]) == 0
+    order = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    shared, holders = values[order], owners[order]
     part = list(range(len(sizes)))
     a, b = [], []
 
@@ -138,14 +141,13 @@ def search_group(members: pa.Table, queries: pa.Table, percent: int) -> pa.Table
             a.append(s)
             b.append(t)
 
-    def index(used: np.ndarray) -> dict[int, list[int]]:
-        inverted: dict[int, list[int]] = {}
-        chosen = used[owners]
-        for t, s in zip(values[chosen].tolist(), owners[chosen].tolist(), strict=True):
-            inverted.setdefault(t, []).append(s)
-        return inverted
+    def index(used: np.ndarray) -> dict[int, np.ndarray]:
+        chosen = used[holders]
+        held, by = shared[chosen], holders[chosen]
+        starts = np.flatnonzero(np.diff(held, prepend=held[:1] - 1))
+        return {t: by[i:j] for t, i, j in zip(held[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(by)], strict=True)} if len(by) else {}
 
-    def near(s: int, inverted: dict[int, list[int]], least: int) -> dict[int, float]:
+    def near(s: int, inverted: dict[int, np.ndarray], least: int) -> dict[int, float]:
         """Sets of at least ``least`` hundredths similarity to ``s``, with their similarity in hundredths."""
         found = occurring(values[ends[s] : ends[s + 1]].tolist(), inverted, max(1, -(-least * sizes[s] // 100)))
         return {t: 100 * n / union for t, n in found.items() if t != s and 100 * n >= least * (union := sizes[s] + sizes[t] - n)}
@@ -238,7 +240,8 @@ def similar_groups(df: DataFrame, key: str, text: str, words: int = 5, percent:
     members = dealt.select("leader", own("blocks").alias("block"), every("turns").alias("turn"), F.lit(False).alias("asks"), "id", "tokens")
     queries = (dealt.join(asking, "id", "left_semi")
                .select("leader", every("blocks").alias("block"), own("turns").alias("turn"), F.lit(True).alias("asks"), "id", "tokens"))
-    found = (members.union(queries).groupBy("leader", "block", "turn")
+    # Dealt by all three, since rows that come dealt by group alone would leave a large group to one task.
+    found = (members.union(queries).repartition("leader", "block", "turn").groupBy("leader", "block", "turn")
              .applyInArrow(lambda cell: search_group(cell.filter(pc.invert(cell["asks"])), cell.filter(cell["asks"]), percent),
                            f"a {kind}, b {kind}"))
     links = compared.where("linked").select(F.col("id").alias("a"), F.col("leader").alias("b")).union(found)

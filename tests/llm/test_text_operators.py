@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -158,6 +159,11 @@ def test_t_occurrence_search_equals_counting():
             assert jaccard.occurring(sorted(query), inverted, least) == {i: len(s & query) for i, s in enumerate(sets) if len(s & query) >= least}
 
 
+def test_binary_search_in_long_lists_equals_counting(monkeypatch):
+    monkeypatch.setattr(jaccard, "SEARCH_COST", -10**6)
+    test_t_occurrence_search_equals_counting()
+
+
 def test_group_search_joins_all_similar_sets_with_few_links():
     """Against all pairs, for clusters of near copies, chains of them and sets that only others link."""
     rng = random.Random(8)
@@ -189,6 +195,19 @@ def test_group_search_joins_all_similar_sets_with_few_links():
         assert parts((r["a"], r["b"]) for r in links) == parts((i, j) for i in asks for j in present if similar(i, j))
 
 
+def test_group_search_is_quick_where_sets_share_much_but_are_not_similar():
+    """1,200 sets that have 345 of 400 tokens in common: nearly all pairs are at three quarters, and 60 sets have a near copy."""
+    rng = np.random.default_rng(5)
+    sets = [np.concatenate([np.arange(345), 1000 + rng.choice(3000, 55, replace=False)]) for _ in range(1200)]
+    for i in range(0, 1200, 20):
+        sets[i + 1] = np.append(sets[i][:-1], 9999)
+    table = pa.table({"id": range(1200), "tokens": pa.array([np.sort(s) for s in sets], pa.list_(pa.int64()))})
+    began = time.process_time()
+    links = jaccard.search_group(table, table, 80).to_pylist()
+    assert time.process_time() - began < 15
+    assert {(min(r.values()), max(r.values())) for r in links} == {(i, i + 1) for i in range(0, 1200, 20)}
+
+
 def test_passages_are_found_in_spite_of_changed_words(spark):
     rng = random.Random(3)
     item = sentence(rng, 30)
