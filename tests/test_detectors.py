@@ -1,4 +1,5 @@
 import math
+import time
 
 import duckdb
 import numpy as np
@@ -184,3 +185,31 @@ def test_detect_anomalies_end_to_end(spark):
     rate = votes.mean(0)
     assert 0.03 <= rate[0] <= 0.07 and 0.03 <= rate[1] <= 0.07
     assert len({r["building_id"] for r in out}) == 5
+
+
+def test_rows_go_down_trees_quickly_to_the_same_leaves():
+    rng = np.random.default_rng(3)
+    x = rng.random((20_000, 25))
+    x[:9, 4] = np.nan
+    nodes = [(t, *node) for t in range(40) for node in IF.grow_tree(x[100 + 300 * t : 356 + 300 * t], np.random.default_rng(t), 8)]
+    feat, thr, size, leaf = IF.forest_arrays(nodes, 40)
+
+    def plain():
+        total, rows = np.zeros(len(x)), np.arange(len(x))
+        for t in range(40):
+            node, depth = np.zeros(len(x), dtype=int), np.zeros(len(x))
+            while (active := ~leaf[t, node]).any():
+                left = x[rows, np.maximum(feat[t, node], 0)] <= thr[t, node]
+                node = np.where(active, np.where(left, 2 * node + 1, 2 * node + 2), node)
+                depth += active
+            total += depth + IF.path_constant(size[t, node])
+        return total / 40
+
+    def timed(run):
+        began = time.process_time()
+        return run(), time.process_time() - began
+
+    expected, slow = timed(plain)
+    got, quick = min((timed(lambda: IF.mean_path_length(x, feat, thr, size, leaf)) for _ in range(3)), key=lambda r: r[1])
+    assert (got == expected).all()
+    assert quick < 0.7 * slow
